@@ -362,6 +362,113 @@ def nightly_scan_batch(spark, base):
     return run.new_history()
 
 
+
+# --- runs that write: restarts, streams, backfill, concurrent refreshes ------
+
+BACKFILL_FIRST = dt.date(2024, 1, 1)                 # first run date of the backfill
+BACKFILL_LAST = dt.date(2025, 12, 1)                 # last run date of the backfill
+SECOND_RUN_DATE = dt.datetime(2025, 10, 1)           # run date of a concurrent refresh
+
+
+class _Stop(RuntimeError):
+    """Raised to stop a run part way through, after its rows were written."""
+
+
+def _stop_once():
+    state = {"stopped": False}
+
+    def hook(run_id: str) -> None:
+        if not state["stopped"]:
+            state["stopped"] = True
+            raise _Stop(f"stopped {run_id} before its commit")
+    return hook
+
+
+def _warehouse(spark, base, purpose: str):
+    from shelfscan.plans.batch import ScanWarehouse
+    from shelfscan.session import fresh_dir
+
+    return ScanWarehouse(spark, base, fresh_dir(spark, purpose))
+
+
+def retail_load_restart(spark, base):
+    """A retail load stopped after writing its rows but before committing,
+    then started again with the same run id: the rows one run adds."""
+    from shelfscan.plans.batch import run_retail_load
+
+    wh = _warehouse(spark, base, "retail-restart")
+    try:
+        run_retail_load(wh, RUN_TIME, RUN_USER, "retail-load", before_commit=_stop_once())
+    except _Stop:
+        pass
+    run_retail_load(wh, RUN_TIME, RUN_USER, "retail-load")
+    return wh.retail_reporting.appended()
+
+
+def _stream_load(spark, base, target: str, stop: bool):
+    from pyspark.errors import StreamingQueryException
+
+    from shelfscan.streaming.scan_stream import run_load_stream
+
+    wh = _warehouse(spark, base, f"stream-{target}")
+    checkpoint = wh.work + "/_stream_checkpoint"
+    hook = _stop_once() if stop else None
+    kwargs = dict(matched_glob="scan_matched.parquet", unmatched_glob="scan_unmatched.parquet")
+    try:
+        return run_load_stream(spark, wh, base, base, target, RUN_USER, checkpoint,
+                               before_commit=hook, **kwargs)
+    except StreamingQueryException:
+        if not stop:
+            raise
+    # restart from the saved progress
+    return run_load_stream(spark, wh, base, base, target, RUN_USER, checkpoint, **kwargs)
+
+
+def scan_stream_submitter_load(spark, base):
+    return _stream_load(spark, base, "submitter_reporting", stop=False)
+
+
+def scan_stream_retail_load(spark, base):
+    return _stream_load(spark, base, "retail_reporting", stop=False)
+
+
+def scan_stream_restart(spark, base):
+    return _stream_load(spark, base, "retail_reporting", stop=True)
+
+
+def status_refresh_backfill(spark, base):
+    from shelfscan.plans.batch import monthly_run_dates, run_backfill
+
+    wh = _warehouse(spark, base, "backfill")
+    return run_backfill(wh, monthly_run_dates(BACKFILL_FIRST, BACKFILL_LAST), RUN_USER)
+
+
+def scan_stream_status_refresh(spark, base):
+    from shelfscan.streaming.scan_stream import start_refresh_stream
+
+    wh = _warehouse(spark, base, "refresh-stream")
+    q = start_refresh_stream(wh, base, RUN_DATE, RUN_USER, wh.work + "/_stream_checkpoint",
+                             glob="retail_reporting.parquet")
+    q.awaitTermination()
+    return wh.store_attribute.read()
+
+
+def status_refresh_concurrent_runs(spark, base):
+    """Two refreshes for different run dates started together on one
+    history; the compare-and-set commit applies them one after the other."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from shelfscan.plans.batch import run_status_refresh
+
+    wh = _warehouse(spark, base, "concurrent")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        runs = [pool.submit(run_status_refresh, wh, d, RUN_USER, f"refresh-{d:%Y%m%d}")
+                for d in (RUN_DATE, SECOND_RUN_DATE)]
+        for r in runs:
+            r.result()
+    return wh.store_attribute.read()
+
+
 __all__ = [name for name, value in dict(globals()).items()
-           if callable(value) and not name.startswith("_") and getattr(value, "__module__", "")
-           == __name__]
+           if callable(value) and not name.startswith("_") and not isinstance(value, type)
+           and getattr(value, "__module__", "") == __name__]

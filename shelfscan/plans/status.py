@@ -190,7 +190,7 @@ def status_versions_closed(history: DataFrame, effective: DataFrame, run_date,
 def new_row_id(run_id: str, *parts: str) -> F.Column:
     """A deterministic id in GUID text form, from the run id and the change's
     identity; recomputing a lost partition gives the same ids."""
-    key = F.concat_ws("|", F.lit(run_id), *[F.coalesce(F.col(p), F.lit("\u0000")) for p in parts])
+    key = F.concat_ws("|", F.lit(run_id), *[F.coalesce(F.col(p), F.lit("<null>")) for p in parts])
     h = F.upper(F.md5(key))
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
