@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 
+from shelfscan.operators.relational import materialize_small
 from shelfscan.plans import activity, calendar, checks, config, feeds, reporting, status
 from shelfscan.sources.tables import Tables
 
@@ -31,11 +32,12 @@ def _t(spark: SparkSession, base: str) -> Tables:
 
 
 def _config(t: Tables) -> DataFrame:
-    return config.placeholder_config(t.system_setting, t.company_object)
+    # One setting document: parsed once, then a small local table.
+    return materialize_small(config.placeholder_config(t.system_setting, t.company_object))
 
 
 def _scope(t: Tables) -> DataFrame:
-    return config.status_scope(t.system_setting, t.company_object)
+    return materialize_small(config.status_scope(t.system_setting, t.company_object))
 
 
 def _lines(t: Tables) -> DataFrame:

@@ -78,6 +78,39 @@ def lookup_enrich(df: DataFrame, dim: DataFrame, on: Column) -> DataFrame:
     return df.join(dim, on, "left")
 
 
+def hierarchy_lookup(df: DataFrame, dim: DataFrame, code: str, prefix_len: int = 7,
+                     id_name: str = "category_id", parent_name: str = "company_id") -> DataFrame:
+    """Resolve a code and its prefix parent against active dimension rows
+    (codes compare ignoring case and trailing spaces). Rows keep both ids or
+    are dropped when either is missing."""
+    d = dim.where(F.col("active")).select(F.col("company_id"), norm_code("code").alias("__c"))
+    own = d.select(F.col("company_id").alias(id_name), F.col("__c").alias("__own"))
+    par = d.select(F.col("company_id").alias(parent_name), F.col("__c").alias("__par"))
+    out = df.join(own, norm_code(df[code]) == own["__own"], "inner")
+    out = out.join(par, norm_code(F.substring(out[code], 1, prefix_len)) == par["__par"], "inner")
+    return out.drop("__own", "__par")
+
+
+def any_key_join(df: DataFrame, dim: DataFrame, key: str, columns: Sequence[str],
+                 keep: Sequence[str]) -> DataFrame:
+    """Join rows to dimension rows where ``key`` equals any of ``columns``,
+    with one boolean per column telling which matched (``matched_<column>``).
+
+    The dimension is unpivoted to (value, column) and rolled up per
+    (dimension row, value), so the join is a plain equi join instead of a
+    nested loop over an OR condition; a row matching several columns of one
+    dimension row still gives one output row."""
+    row_id = "__dim_row"
+    d = dim.select(*keep, *columns).withColumn(row_id, F.monotonically_increasing_id())
+    longer = d.select(row_id, *keep, F.explode(F.array(*[
+        F.struct(F.col(c).alias("v"), F.lit(c).alias("c")) for c in columns])).alias("__u"))
+    rolled = (longer.where(F.col("__u.v").isNotNull())
+              .groupBy(row_id, *keep, F.col("__u.v").alias("__v"))
+              .agg(*[F.bool_or(F.col("__u.c") == c).alias(f"matched_{c}") for c in columns]))
+    out = df.join(rolled, df[key] == rolled["__v"], "inner")
+    return out.drop("__v", row_id)
+
+
 def exists_flag(df: DataFrame, other: DataFrame, keys: Sequence[tuple[str, str]],
                 name: str) -> DataFrame:
     """Add boolean ``name``: some row of ``other`` has equal keys (plain equality).
@@ -162,10 +195,20 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def flag_rollup(df: DataFrame, keys: Sequence[str],
                 conditions: dict[str, Column]) -> DataFrame:
-    """Per group, whether any row meets each condition; never NULL."""
-    return df.groupBy(*keys).agg(*[
-        F.bool_or(F.coalesce(cond, F.lit(False))).alias(name)
-        for name, cond in conditions.items()])
+    """Per group, whether any row meets each condition; never NULL.
+
+    The conditions are packed into one integer bit mask per row and rolled up
+    with a single ``bit_or``, so the aggregation keeps one small buffer per
+    group however many flags it computes (up to 62)."""
+    names = list(conditions)
+    if len(names) > 62:
+        raise ValueError("at most 62 flags per rollup")
+    mask = reduce(lambda a, b: a.bitwiseOR(b), [
+        F.when(F.coalesce(conditions[n], F.lit(False)), F.lit(1 << i)).otherwise(F.lit(0))
+        .cast("long") for i, n in enumerate(names)])
+    rolled = df.groupBy(*keys).agg(F.bit_or(mask).alias("__flags"))
+    return rolled.select(*keys, *[
+        (F.col("__flags").bitwiseAND(F.lit(1 << i)) != 0).alias(n) for i, n in enumerate(names)])
 
 
 def first_seen(df: DataFrame, keys: Sequence[str], time: str,
@@ -231,6 +274,30 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def attach_context(df: DataFrame, contexts: Sequence, columns: Sequence[str]) -> DataFrame:
+    """Give every row the values of a small context table's rows (collected,
+    bounded), as literal columns: one copy of ``df`` per context row, none
+    when the context is empty."""
+    parts = [df.withColumns({c: F.lit(row[c]) for c in columns}) for row in contexts]
+    if not parts:
+        return df.withColumns({c: F.lit(None) for c in columns}).limit(0)
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def materialize_small(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """Compute a small, bounded table once and keep it as a local relation.
+
+    Meant for tables bounded by construction (rows of one configuration
+    document, a calendar context): at most ``max_rows + 1`` rows are fetched;
+    within the bound the rows become a local table that every later join
+    broadcasts without recomputing it, above it the frame is returned as is
+    and joins stay shuffled."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def rank_top(df: DataFrame, partition: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Rows ranked first in their partition (ties all kept)."""
     w = Window.partitionBy(*partition).orderBy(*order)

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+from shelfscan.operators.relational import materialize_small
 from shelfscan.params import to_run_date, to_timestamp
 from shelfscan.plans import config, reporting, status
 from shelfscan.schemas import ERROR_LOG, TABLES
@@ -70,7 +71,7 @@ def run_retail_load(wh: ScanWarehouse, run_time, user: str, run_id: str,
     once it is committed."""
     t = wh.tables()
     matched, unmatched = feeds or (t.scan_matched, t.scan_unmatched)
-    cfg = config.placeholder_config(t.system_setting, t.company_object)
+    cfg = materialize_small(config.placeholder_config(t.system_setting, t.company_object))
     rows = reporting.retail_reporting_load(matched, unmatched, t.sku_detail, cfg,
                                            t.retail_reporting, to_timestamp(run_time), user)
     return wh.retail_reporting.append(rows, run_id, before_commit=before_commit)
@@ -100,7 +101,7 @@ def run_status_refresh(wh: ScanWarehouse, run_date, user: str, run_id: str,
         for attempt in range(retries + 1):
             head = wh.store_attribute.head()
             t = wh.tables()
-            scope = config.status_scope(t.system_setting, t.company_object)
+            scope = materialize_small(config.status_scope(t.system_setting, t.company_object))
             run = status.StatusRun(t, scope, r, user, run_id=run_id)
             try:
                 return wh.store_attribute.write(run.new_history(), run_id, expected_head=head)

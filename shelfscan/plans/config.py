@@ -21,7 +21,8 @@ from shelfscan.functions.columns import (
     parse_iso,
     to_int_or_zero,
 )
-from shelfscan.operators.relational import active_rows
+from shelfscan.operators.relational import active_rows, hierarchy_lookup
+from shelfscan.sources.settings import scalar_lookup
 from shelfscan.sources.xml import shred_elements
 
 SCAN_CONFIG_SETTING = "SCAN-UNMATCHED-MATERIALID"
@@ -52,7 +53,9 @@ def _one_active_setting(settings: DataFrame, name: str) -> DataFrame:
 def setting_lookup(settings: DataFrame, name: str = SCAN_CONFIG_SETTING) -> DataFrame:
     """The XML of the one active setting named ``name``: always one row, with
     NULL xml when there is none; the job fails when several are active."""
-    return _one_active_setting(settings, name).select("name", "xml")
+    xml = scalar_lookup(settings, F.col("active") & (F.col("name") == F.lit(name)), "xml",
+                        f"active setting {name}")
+    return xml.select(F.lit(name).alias("name"), "xml")
 
 
 def config_xml_shred(settings: DataFrame) -> DataFrame:
@@ -116,11 +119,7 @@ def status_scope(settings: DataFrame, company: DataFrame,
     and resolvable to an active category and its active parent company (the
     company whose code is the category code's first 7 characters)."""
     nodes = _active_config_nodes(settings, name).where(~is_blank("cutoff_text"))
-    comp = _active_companies(company)
-    cat = comp.select(F.col("company_id").alias("category_id"), F.col("__code").alias("__cat"))
-    par = comp.select(F.col("company_id").alias("company_id"), F.col("__code").alias("__par"))
-    out = (nodes.join(cat, norm_code(nodes["code"]) == cat["__cat"], "inner")
-           .join(par, norm_code(code_prefix(nodes["code"], 7)) == par["__par"], "inner"))
+    out = hierarchy_lookup(nodes, company, "code", 7)
     return out.select("code", "category_id", "company_id",
                       parse_iso("cutoff_text").alias("cutoff"))
 

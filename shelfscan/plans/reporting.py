@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shelfscan.operators.relational import (
     active_rows,
     anti_join,
+    any_key_join,
     audit_stamp,
     bounded_broadcast,
     flag_rollup,
@@ -173,19 +174,20 @@ def with_cross_submitter_evidence(groups: DataFrame) -> DataFrame:
     category: ``ev_own``/``ev_other`` (placeholders seen) and ``ev_sku``
     (a matched row exists). Rows with a NULL key part get no evidence.
 
-    A window over the cross-submitter key replaces a rollup-and-join; rows
-    with NULL parts are spread by their full key so they never pile up in
-    one window partition."""
+    A window over the cross-submitter key replaces a rollup-and-join. Rows
+    with a NULL key part are spread over window partitions by a hash of their
+    full key (two such rows sharing a partition is harmless, since they take
+    no evidence), so they never pile up in one task."""
     complete = F.col("store_id").isNotNull() & F.col("week_end").isNotNull() \
         & F.col("submitted_at").isNotNull() & F.col("category_id").isNotNull()
-    part = F.when(complete, F.struct(*[F.col(c) for c in CROSS_SUBMITTER_KEY]))
-    g = groups.withColumn("__complete", complete).withColumn("__part", part).withColumn(
-        "__spread", F.when(~complete, F.struct(*REPORT_KEY)))
-    w = Window.partitionBy("__part", "__spread")
+    parts = {f"__p_{c}": F.when(complete, F.col(c)) for c in CROSS_SUBMITTER_KEY}
+    parts["__p_spread"] = F.when(~complete, F.xxhash64(*[F.col(c) for c in REPORT_KEY]))
+    g = groups.withColumn("__complete", complete).withColumns(parts)
+    w = Window.partitionBy(*parts)
     return (g.withColumn("ev_own", F.col("__complete") & F.bool_or("ph_own").over(w))
             .withColumn("ev_other", F.col("__complete") & F.bool_or("ph_other").over(w))
             .withColumn("ev_sku", F.col("__complete") & F.bool_or("has_sku").over(w))
-            .drop("__part", "__spread", "__complete"))
+            .drop("__complete", *parts))
 
 
 def matched_flags(lines: DataFrame, sku: DataFrame, config: DataFrame) -> DataFrame:
@@ -218,10 +220,12 @@ def placeholder_rows(lines: DataFrame, sku: DataFrame, config: DataFrame) -> Dat
 def placeholder_line_match(lines: DataFrame, config: DataFrame) -> DataFrame:
     """One row per distinct line (per feed) and config row whose own or other
     placeholder id equals the line's material, with which of the two matched.
-    The config is bounded by one setting document and is broadcast after a
-    size check, so the large side is never shuffled for this join."""
-    ids = bounded_broadcast(_placeholder_ids(config))
-    hits = lines.join(ids, ["material_id"], "inner")
+    The config is bounded by one setting document; the join is an equi join
+    on the unpivoted ids, never a nested loop over the OR condition."""
+    hits = any_key_join(lines, config, "material_id", ["own_material_id", "other_material_id"],
+                        keep=["node_index", "code", "category_id"])
+    hits = hits.withColumnRenamed("matched_own_material_id", "matched_own") \
+        .withColumnRenamed("matched_other_material_id", "matched_other")
     cols = ["feed", *LINE_COLUMNS, "code", "category_id", "matched_own", "matched_other",
             "node_index"]
     return hits.select(*cols).distinct()

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from shelfscan.functions.columns import OPEN_END, norm_code, shift_time
 from shelfscan.operators.relational import (
     active_rows,
+    attach_context,
     bounded_broadcast,
     changed_rows,
     classify,
@@ -96,17 +97,7 @@ def optin_stores(scope: DataFrame, initiative: DataFrame, types: DataFrame,
     return pairs.select("store_id", "category_id").distinct()
 
 
-def _status_rule(optin_flag: str, ctx) -> F.Column:
-    first = F.col("first_submitted_at")
-    cs = F.lit(ctx["cycle_start"]).cast("timestamp_ntz")
-    pqs = F.lit(ctx["prev_quarter_start"]).cast("timestamp_ntz")
-    pqe = F.lit(ctx["prev_quarter_end"]).cast("timestamp_ntz")
-    return classify([
-        (~F.col(optin_flag), "S"),
-        (first >= cs, "O"),
-        (first.between(pqs, pqe), "T"),
-        (first < pqs, "C"),
-    ])
+CONTEXT_COLUMNS = ["cycle_start", "prev_quarter_start", "prev_quarter_end", "next_cycle_start"]
 
 
 def scan_status(first: DataFrame, optins: DataFrame, contexts: list) -> DataFrame:
@@ -118,16 +109,16 @@ def scan_status(first: DataFrame, optins: DataFrame, contexts: list) -> DataFram
         .withColumn("__optin", F.lit(True))
     flagged = first.join(o, (first["store_id"] == o["__o_store"])
                          & (first["category_id"] == o["__o_cat"]), "left")
-    flagged = flagged.withColumn("__opted", F.coalesce(F.col("__optin"), F.lit(False)))
-    cols = ["store_id", "company_id", "category_id", "first_submitted_at"]
-    parts = [flagged.select(*cols, _status_rule("__opted", ctx).alias("status"))
-             for ctx in contexts]
-    if not parts:
-        return flagged.select(*cols, F.lit(None).cast("string").alias("status")).limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    flagged = attach_context(flagged, contexts, CONTEXT_COLUMNS)
+    f = F.col("first_submitted_at")
+    rule = classify([
+        (~F.coalesce(F.col("__optin"), F.lit(False)), "S"),
+        (f >= F.col("cycle_start"), "O"),
+        (f.between(F.col("prev_quarter_start"), F.col("prev_quarter_end")), "T"),
+        (f < F.col("prev_quarter_start"), "C"),
+    ])
+    return flagged.select("store_id", "company_id", "category_id", "first_submitted_at",
+                          rule.alias("status"))
 
 
 def status_changes(status: DataFrame, history: DataFrame, attribute_type_id: str | None,
@@ -154,21 +145,15 @@ def status_effective_date(changes: DataFrame, contexts: list, run_date) -> DataF
     """When each change takes effect: R for S, O and T; for C the cycle start
     when R is that day, otherwise the next cycle start."""
     r = to_run_date(run_date)
-    parts = []
-    for ctx in contexts:
-        c_from = ctx["cycle_start"] if ctx["cycle_start"].date() == r.date() \
-            else ctx["next_cycle_start"]
-        eff = classify([
-            (F.col("status").isin("S", "O", "T"), F.lit(r).cast("timestamp_ntz")),
-            (F.col("status") == "C", F.lit(c_from).cast("timestamp_ntz")),
-        ])
-        parts.append(changes.withColumn("effective_from", eff))
-    if not parts:
-        return changes.withColumn("effective_from", F.lit(None).cast("timestamp_ntz")).limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ctx = attach_context(changes, contexts, CONTEXT_COLUMNS)
+    r_lit = F.lit(r).cast("timestamp_ntz")
+    automated_from = F.when(F.to_date(F.col("cycle_start")) == F.lit(r.date()),
+                            F.col("cycle_start")).otherwise(F.col("next_cycle_start"))
+    eff = classify([
+        (F.col("status").isin("S", "O", "T"), r_lit),
+        (F.col("status") == "C", automated_from),
+    ])
+    return ctx.select(*changes.columns, eff.cast("timestamp_ntz").alias("effective_from"))
 
 
 def status_versions_closed(history: DataFrame, effective: DataFrame, run_date,

@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscan.operators.relational import materialize_small
 from shelfscan.plans import config, reporting
 from shelfscan.plans.batch import ScanWarehouse
 from shelfscan.schemas import SCAN_LINE
@@ -86,7 +87,7 @@ def start_load_stream(wh: ScanWarehouse, lines: DataFrame, target: str, user: st
             wh.submitter_reporting.append(rows, run_id, count_by="feed",
                                           before_commit=before_commit)
         else:
-            cfg = config.placeholder_config(t.system_setting, t.company_object)
+            cfg = materialize_small(config.placeholder_config(t.system_setting, t.company_object))
             rows = reporting.retail_reporting_load(matched, unmatched, t.sku_detail, cfg,
                                                    t.retail_reporting, at, user)
             wh.retail_reporting.append(rows, run_id, before_commit=before_commit)
