@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, used as independent checks.
+"""Expected-result SQL (DuckDB dialect) for the reports, used as independent checks.
 
 Each ``plans/sql/<report>.sql`` states, stage by stage, what the report of
 the same name in ``shelfscan.jobs`` returns, over the input tables

@@ -86,7 +86,8 @@ def log_error(spark: SparkSession, path: str, interface: str, procedure: str, me
 
 
 def run_status_refresh(wh: ScanWarehouse, run_date, user: str, run_id: str,
-                       interface: str = "scan-status", now=None, retries: int = 5) -> dict:
+                       interface: str = "scan-status", now=None, retries: int = 5,
+                       scope: DataFrame | None = None) -> dict:
     """Write the complete new history of one refresh as a new version. On
     failure one error-log row is written and the error is raised again.
 
@@ -101,7 +102,8 @@ def run_status_refresh(wh: ScanWarehouse, run_date, user: str, run_id: str,
         for attempt in range(retries + 1):
             head = wh.store_attribute.head()
             t = wh.tables()
-            scope = materialize_small(config.status_scope(t.system_setting, t.company_object))
+            if scope is None:
+                scope = materialize_small(config.status_scope(t.system_setting, t.company_object))
             run = status.StatusRun(t, scope, r, user, run_id=run_id)
             try:
                 return wh.store_attribute.write(run.new_history(), run_id, expected_head=head)
@@ -145,8 +147,11 @@ def run_backfill(wh: ScanWarehouse, run_dates: Sequence, user: str,
     history the previous one wrote. Every intermediate history is kept, so a
     stopped backfill resumes at the next date. Returns the final history."""
     dates = sorted(to_run_date(d) for d in run_dates)
+    t = wh.tables()
+    # The configuration does not change during a backfill: resolve it once.
+    scope = materialize_small(config.status_scope(t.system_setting, t.company_object))
     for r in dates:
-        run_status_refresh(wh, r, user, f"{prefix}-{r:%Y%m%d}")
+        run_status_refresh(wh, r, user, f"{prefix}-{r:%Y%m%d}", scope=scope)
     return wh.store_attribute.read()
 
 

@@ -1,5 +1,5 @@
-"""Every report against its DuckDB reference SQL, on the sf0.01 tables and on
-the small tables with nulls, repeated rows and repeated keys."""
+"""Every report against the DuckDB SQL stating its result, on the sf0.01 tables
+and on the small tables with nulls, repeated rows and repeated keys."""
 
 import os
 
@@ -21,7 +21,7 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_report_matches_reference_sql(spark, folder, name):
+def test_report_matches_expected_sql(spark, folder, name):
     base, con = folder
     got = spark_rows(getattr(jobs, name)(spark, base))
     want = sql_rows(con, ORACLES[name])

@@ -112,3 +112,20 @@ def test_history_refresh_keeps_every_old_row(spark):
     assert new.count() == old.count() + changes
     assert new.join(old.select("row_id"), "row_id", "left_semi").count() == old.count()
     assert new.where(F.col("valid_to").isNull()).count() == 0
+
+
+def test_backfill_equals_chained_refreshes(spark):
+    from shelfscan.plans import config
+    from shelfscan.sources.tables import Tables
+
+    base = data_dir("sf0.001")
+    wh = warehouse(spark)
+    dates = [dt.datetime(2025, 5, 1), dt.datetime(2025, 6, 1)]
+    final = batch.run_backfill(wh, dates, USER, prefix="bf")
+    t = Tables(spark, base)
+    scope = config.status_scope(t.system_setting, t.company_object)
+    history = t.store_attribute
+    for d in dates:
+        history = status.StatusRun(t, scope, d, USER, run_id=f"bf-{d:%Y%m%d}",
+                                   history=history).new_history()
+    assert rows(final) == rows(history)
