@@ -169,3 +169,19 @@ def test_second_run_only_re_adds_rows_with_null_key_parts(spark):
     assert normalise(map(tuple, second.drop("created_at", "updated_at").collect())) == normalise(
         map(tuple, first.where(null_part).drop("created_at", "updated_at").collect()))
     assert frame(spark, "retail_reporting", []).count() == 0
+
+
+def test_partitioning_does_not_change_results(spark):
+    from conftest import data_dir
+    from shelfscan import jobs
+
+    base = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = normalise(tuple(r) for r in jobs.retail_reporting_load(spark, base).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = normalise(tuple(r) for r in jobs.retail_reporting_load(spark, base).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
