@@ -6,7 +6,9 @@ from shelfscan.functions.columns import (
     code_prefix,
     flag_cast,
     is_blank,
+    literal,
     norm_code,
+    ntz_lit,
     null_safe_key,
     parse_iso,
     shift_time,

@@ -19,6 +19,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_lit(value) -> Column:
+    """A timestamp_ntz literal that does not depend on any time zone: datetimes
+    and dates are written as text and cast, so neither the session nor the
+    Python process time zone can shift them."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if isinstance(value, dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = value.isoformat()
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def literal(value) -> Column:
+    """A literal column; datetimes become zone-independent timestamp_ntz."""
+    if isinstance(value, (dt.datetime, dt.date)):
+        return ntz_lit(value) if isinstance(value, dt.datetime) else F.lit(value)
+    return F.lit(value)
+
+
 def code_prefix(c: Column | str, n: int = 7) -> Column:
     """First ``n`` characters of a code (a category code's manufacturer code)."""
     return F.substring(_col(c), 1, n)

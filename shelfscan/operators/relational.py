@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscan.functions.columns import is_blank, norm_code
+from shelfscan.functions.columns import is_blank, literal, norm_code, ntz_lit
 
 
 # --- filters and predicates -------------------------------------------------
@@ -49,7 +49,7 @@ def changed_rows(df: DataFrame, new: str, old: str) -> DataFrame:
 
 def audit_stamp(df: DataFrame, at, user: str) -> DataFrame:
     """Add the four audit columns as constants of one run."""
-    ts = F.lit(at).cast("timestamp_ntz")
+    ts = ntz_lit(at)
     return df.withColumns({
         "created_at": ts, "created_by": F.lit(user),
         "updated_at": ts, "updated_by": F.lit(user),
@@ -278,7 +278,7 @@ def attach_context(df: DataFrame, contexts: Sequence, columns: Sequence[str]) ->
     """Give every row the values of a small context table's rows (collected,
     bounded), as literal columns: one copy of ``df`` per context row, none
     when the context is empty."""
-    parts = [df.withColumns({c: F.lit(row[c]) for c in columns}) for row in contexts]
+    parts = [df.withColumns({c: literal(row[c]) for c in columns}) for row in contexts]
     if not parts:
         return df.withColumns({c: F.lit(None) for c in columns}).limit(0)
     return reduce(lambda a, b: a.unionByName(b), parts)

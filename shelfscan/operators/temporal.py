@@ -13,12 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.functions.columns import OPEN_END, shift_time
+from shelfscan.functions.columns import OPEN_END, ntz_lit, shift_time
 
 
 def valid_at(df: DataFrame, at, start: str = "valid_from", end: str = "valid_to") -> DataFrame:
     """Rows whose closed interval [start, end] holds the instant ``at``."""
-    instant = at if isinstance(at, Column) else F.lit(at).cast("timestamp_ntz")
+    instant = at if isinstance(at, Column) else ntz_lit(at)
     return df.where(instant.between(F.col(start), F.col(end)))
 
 
@@ -91,7 +91,7 @@ def scd2_apply(history: DataFrame, closes: DataFrame, opens: DataFrame) -> DataF
 
 def open_end() -> Column:
     """The validity end of an open version."""
-    return F.lit(OPEN_END).cast("timestamp_ntz")
+    return ntz_lit(OPEN_END)
 
 
 def overlap_pairs(df: DataFrame, keys: Sequence[str], id_col: str = "row_id",

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.functions.columns import OPEN_END, norm_code
+from shelfscan.functions.columns import OPEN_END, norm_code, ntz_lit
 from shelfscan.operators.relational import active_rows
 from shelfscan.operators.temporal import overlap_pairs
 from shelfscan.plans.reporting import FEEDS, REPORT_KEY, SUBMITTER_KEY
@@ -58,7 +58,7 @@ def status_history_integrity(history: DataFrame, types: DataFrame) -> DataFrame:
     'several_open' (another active version of the store and category is
     also open-ended)."""
     h = _status_versions(history, types)
-    is_open = F.col("valid_to") == F.lit(OPEN_END).cast("timestamp_ntz")
+    is_open = F.col("valid_to") == ntz_lit(OPEN_END)
     open_counts = (h.where(is_open).groupBy("store_id", "category_id")
                    .agg(F.count(F.lit(1)).alias("__open")).where(F.col("__open") >= 2))
     several = (h.where(is_open).join(open_counts, ["store_id", "category_id"], "left_semi")

@@ -18,6 +18,7 @@ from shelfscan.functions.columns import (
     code_prefix,
     is_blank,
     norm_code,
+    ntz_lit,
     parse_iso,
     to_int_or_zero,
 )
@@ -173,7 +174,7 @@ def config_conversion_errors(settings: DataFrame, interface: str, procedure: str
         F.lit(interface).alias("interface"), F.lit(procedure).alias("procedure"), "message",
         F.lit(None).cast("int").alias("line"), F.lit(None).cast("int").alias("state"),
         F.lit(None).cast("int").alias("severity"), F.lit(user).alias("created_by"),
-        F.lit(at).cast("timestamp_ntz").alias("created_at"), "setting_id", "attribute", "value")
+        ntz_lit(at).alias("created_at"), "setting_id", "attribute", "value")
 
 
 def config_placeholder_conflicts(config: DataFrame, sku: DataFrame) -> DataFrame:

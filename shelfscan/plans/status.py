@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.functions.columns import OPEN_END, norm_code, shift_time
+from shelfscan.functions.columns import OPEN_END, norm_code, ntz_lit, shift_time
 from shelfscan.operators.relational import (
     active_rows,
     attach_context,
@@ -146,7 +146,7 @@ def status_effective_date(changes: DataFrame, contexts: list, run_date) -> DataF
     when R is that day, otherwise the next cycle start."""
     r = to_run_date(run_date)
     ctx = attach_context(changes, contexts, CONTEXT_COLUMNS)
-    r_lit = F.lit(r).cast("timestamp_ntz")
+    r_lit = ntz_lit(r)
     automated_from = F.when(F.to_date(F.col("cycle_start")) == F.lit(r.date()),
                             F.col("cycle_start")).otherwise(F.col("next_cycle_start"))
     eff = classify([
@@ -167,7 +167,7 @@ def status_versions_closed(history: DataFrame, effective: DataFrame, run_date,
     closed = active_rows(history).join(ends, ["row_id"], "inner")
     return closed.withColumns({
         "valid_to": shift_time(F.col("__eff"), seconds=-1),
-        "updated_at": F.lit(r).cast("timestamp_ntz"),
+        "updated_at": ntz_lit(r),
         "updated_by": F.lit(user),
     }).select(*STORE_ATTRIBUTE_COLUMNS)
 
@@ -184,14 +184,14 @@ def new_row_id(run_id: str, *parts: str) -> F.Column:
 def status_versions_opened(effective: DataFrame, attribute_type_id: str | None, run_date,
                            user: str, run_id: str) -> DataFrame:
     """One new open-ended version per change, with a fresh id."""
-    r = F.lit(to_run_date(run_date)).cast("timestamp_ntz")
+    r = ntz_lit(to_run_date(run_date))
     return effective.select(
         new_row_id(run_id, "store_id", "category_id", "replaced_row_id", "status").alias("row_id"),
         "store_id", "category_id",
         F.lit(attribute_type_id).cast("string").alias("attribute_type_id"),
         F.col("status").alias("attribute_value"),
         F.col("effective_from").alias("valid_from"),
-        F.lit(OPEN_END).cast("timestamp_ntz").alias("valid_to"),
+        ntz_lit(OPEN_END).alias("valid_to"),
         F.lit(True).alias("active"),
         r.alias("created_at"), F.lit(user).alias("created_by"),
         r.alias("updated_at"), F.lit(user).alias("updated_by"))
@@ -279,7 +279,7 @@ def enrolments_valid_at(enrolment: DataFrame, initiative: DataFrame, types: Data
     tc = codes.select(F.col("__tid").alias("__t1"), F.col("__code").alias("type_code"))
     sc = codes.select(F.col("__tid").alias("__t2"), F.col("__code").alias("subtype_code"))
     j = j.join(tc, j["__t"] == tc["__t1"], "left").join(sc, j["__st"] == sc["__t2"], "left")
-    instant = F.lit(at).cast("timestamp_ntz")
+    instant = ntz_lit(at)
     in_window = F.coalesce(instant.between(F.col("end_sell_at"), F.col("__end")), F.lit(False))
     return j.select("enrolment_id", "store_id", "initiative_id", "brand_company_id",
                     "type_code", "subtype_code", in_window.alias("in_window"))
