@@ -352,6 +352,17 @@ def heavy_materials(spark, base):
     return activity.heavy_materials(t.scan_matched, t.scan_unmatched)
 
 
+def store_status_timeline(spark, base):
+    t = _t(spark, base)
+    return status.store_status_timeline(t.store_attribute, t.type_code, t.fiscal_calendar)
+
+
+def submitter_feed_latency(spark, base):
+    t = _t(spark, base)
+    return activity.submitter_feed_latency(t.scan_matched, t.scan_unmatched, t.fiscal_calendar,
+                                           t.type_code, LATE_DAYS)
+
+
 def nightly_scan_batch(spark, base):
     """The nightly batch computed as one lazy plan: the status refresh reads
     the retail table grown by the retail load's rows."""

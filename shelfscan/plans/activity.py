@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscan.operators.relational import active_rows
+from shelfscan.operators.temporal import period_join
 from shelfscan.plans.reporting import FEEDS, SUBMISSION_KEY
 from shelfscan.plans.status import SCAN_STATUS_ATTRIBUTE, type_ids
 from shelfscan.schemas import SCAN_LINE
@@ -197,3 +198,27 @@ def heavy_materials(matched: DataFrame, unmatched: DataFrame, share: float = 0.0
     return counts.where(F.col("lines_approx") >= F.lit(share * total)).select(
         "material_id", "lines_approx",
         (F.col("lines_approx") / F.lit(float(total) if total else 1.0)).alias("share"))
+
+
+def submitter_feed_latency(matched: DataFrame, unmatched: DataFrame, calendar: DataFrame,
+                           types: DataFrame, days: int = 14) -> DataFrame:
+    """Feed health per submitter and sales-cycle month of the week end: store
+    weeks received, how many first arrived within ``days`` calendar days of
+    their week end, how many later, and the longest first-arrival delay."""
+    from shelfscan.plans.calendar import periods_of_type
+
+    lines = active_rows(tagged_lines(matched, unmatched)).where(
+        F.col("store_id").isNotNull() & F.col("week_end").isNotNull()
+        & F.col("submitted_at").isNotNull())
+    weeks = lines.groupBy("submitter", "store_id", "week_end").agg(
+        F.min("submitted_at").alias("first_at"))
+    weeks = weeks.withColumn("lag_days", F.datediff(F.to_date("first_at"), F.to_date("week_end")))
+    mm = periods_of_type(calendar, types, "MM").select(
+        F.col("code").alias("period_code"), F.col("start_at").alias("__s"),
+        F.col("end_at").alias("__e"))
+    placed = period_join(weeks, mm, "week_end", "left", "__s", "__e")
+    return placed.groupBy("submitter", "period_code").agg(
+        F.count(F.lit(1)).alias("store_weeks"),
+        F.count(F.when(F.col("lag_days") <= days, F.lit(1))).alias("on_time_weeks"),
+        F.count(F.when(F.col("lag_days") > days, F.lit(1))).alias("late_weeks"),
+        F.max("lag_days").alias("max_lag_days"))

@@ -312,3 +312,35 @@ def optin_without_submissions(optins: DataFrame, first: DataFrame, retail: DataF
                        & (missing["category_id"] == loaded["__lc"]), "left")
     return out.select("store_id", "category_id",
                       F.coalesce(F.col("__any"), F.lit(False)).alias("any_loaded"))
+
+
+def store_status_timeline(history: DataFrame, types: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each store's scan status per category on every sales-cycle month start:
+    the versions valid at that instant (overlapping versions give several rows).
+
+    Versions are spread over the calendar months they cover, clipped to the
+    calendar's span, and joined to the month starts on the month plus the
+    exact interval test, so no version is paired with every period."""
+    a = type_ids(types, "ATTRIBUTE", SCAN_STATUS_ATTRIBUTE)
+    h = active_rows(history).where(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull())
+    h = h.join(a, h["attribute_type_id"] == a["type_id"], "left_semi")
+    mm = periods_of_type(calendar, types, "MM").select(
+        F.col("code").alias("period_code"), F.col("start_at").alias("period_start"))
+    span = mm.agg(F.min("period_start").alias("__lo"), F.max("period_start").alias("__hi"))
+    lo_hi = span.first()
+    if lo_hi is None or lo_hi["__lo"] is None:
+        return h.select("store_id", "category_id", F.lit(None).cast("string").alias("period_code"),
+                        F.lit(None).cast("timestamp_ntz").alias("period_start"),
+                        F.col("attribute_value").alias("status"), "row_id").limit(0)
+    lo, hi = ntz_lit(lo_hi["__lo"]), ntz_lit(lo_hi["__hi"])
+    first = F.greatest(F.col("valid_from"), lo)
+    last = F.least(F.col("valid_to"), hi)
+    spread = h.where(first <= last).withColumn("__month", F.explode(F.sequence(
+        F.trunc(F.to_date(first), "month"), F.trunc(F.to_date(last), "month"),
+        F.expr("INTERVAL 1 MONTH"))))
+    points = mm.withColumn("__pmonth", F.trunc(F.to_date("period_start"), "month"))
+    joined = spread.join(points, (spread["__month"] == points["__pmonth"])
+                         & points["period_start"].between(spread["valid_from"], spread["valid_to"]),
+                         "inner")
+    return joined.select("store_id", "category_id", "period_code", "period_start",
+                         F.col("attribute_value").alias("status"), "row_id")
