@@ -57,8 +57,8 @@ class ByteBpe:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(self.ranks))
         self._split = regex.compile(pattern)
         self._gap = regex.compile(r"^\s| \s")
-        self._chunks = ChunkCache(self._encode_chunks)
-        self._pieces = ChunkCache(self._encode_pieces)
+        self._chunks = ChunkCache(self._encode_chunks, 250_000)
+        self._pieces = ChunkCache(self._encode_pieces, 250_000)
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         raw = [p.encode("utf-8") for p in pieces]
