@@ -45,7 +45,7 @@ class EuclideanHashing:
         return ((mixed ^ (mixed >> np.uint64(29))) * odd[0]).view("i8")
 
 
-def unit_vectors(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def unit_vectors(values: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     """(positions, unit vectors in double precision) of the usable vectors among ``values``.
 
     Null, empty and zero vectors and those with null or non-finite components are left out.
@@ -58,7 +58,7 @@ def unit_vectors(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             x = x / top
             rows.append(x / np.sqrt(x @ x))
             at.append(k)
-    return np.array(at, "i8"), np.array(rows)
+    return np.array(at, "i8"), rows
 
 
 def _hash_batches(batches: Iterator[pa.RecordBatch], hashing: EuclideanHashing) -> Iterator[pa.RecordBatch]:

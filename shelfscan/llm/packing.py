@@ -32,23 +32,31 @@ class WordTokenizer:
         self._chunks = ChunkCache(self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """Letters-only chunks are one word each: encode them as one text and cut it at the word ends."""
-        out = dict.fromkeys(chunks, b"")
-        words = [c for c in chunks if c.isalpha()]
-        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-        cuts = (np.flatnonzero(self._ends[ids]) + 1).tolist()
-        if len(cuts) == len(words):
-            raw = ids.tobytes()
-            out.update(zip(words, [raw[4 * a:4 * b] for a, b in zip([0, *cuts], cuts)]))
-            words = []
-        rest = [*words, *[c for c in chunks if not c.isalpha()]]
-        encoded = self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        out.update(zip(rest, [packed_ids(e.ids) for e in encoded]))
-        return list(out.values())
+        """Words of letters, with or without a stop or comma, go as one text that is cut at the word ends."""
+        bare = [c[:-1] if c[-1:] in (".", ",") else c for c in chunks]
+        plain = [k for k, word in enumerate(bare) if word.isalpha()]
+        joined = " ".join([".", ",", *[bare[k] for k in plain]])
+        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        cuts = (4 * (np.flatnonzero(self._ends[ids]) + 1)).tolist()
+        if len(cuts) != len(plain) + 2:
+            plain, cuts = [], cuts[:2]
+        raw, out = ids.tobytes(), [b""] * len(chunks)
+        marks = {".": raw[:cuts[0]], ",": raw[cuts[0]:cuts[1]]}
+        for k, a, b in zip(plain, cuts[1:], cuts[2:]):
+            out[k] = raw[a:b] if bare[k] is chunks[k] else raw[a:b] + marks[chunks[k][-1]]
+        rest = sorted(set(range(len(chunks))).difference(plain))
+        encoded = self._tokenizer.encode_batch_fast([chunks[k] for k in rest], add_special_tokens=False)
+        for k, e in zip(rest, encoded):
+            out[k] = packed_ids(e.ids)
+        return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers. Words never span white space."""
-        return self._chunks.ids([t.replace("\n", " ").split(" ") for t in texts])
+        """Each text's ids as little-endian unsigned 32-bit integers.
+
+        Words never span white space, and the vocabulary lower-cases them; only
+        a sigma's lower case depends on its neighbours.
+        """
+        return self._chunks.ids([(t if "\u03a3" in t else t.lower()).replace("\n", " ").split(" ") for t in texts])
 
 
 @lru_cache(maxsize=2)

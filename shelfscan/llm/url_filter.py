@@ -104,7 +104,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], classifier: UrlClassifie
     holds for its host and all subdomains if the path starts with the rule's;
     the longest that holds decides. Where none does, ``verdict`` is ``block``
     if the classifier's score is at least ``limit``. A null url or one without
-    ``://`` has an empty host and path.
+    ``://`` has an empty host and path, and score 0.
     """
     host, path = host_and_path(F.col("url"))
     rule = F.lit(None).cast("string")
@@ -119,8 +119,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], classifier: UrlClassifie
         return pd.Series(np.concatenate([classifier.scores(hosts[k:k + 1000].tolist(), paths[k:k + 1000].tolist())
                                          for k in range(0, len(hosts), 1000)] or [np.empty(0)]))
 
+    learnt = F.when(F.concat("host", "path") == "", 0.0).otherwise(score("host", "path"))
     judged = (pages.select("page_id", host.alias("host"), path.alias("path"))
-              .withColumn("rule", rule).withColumn("score", score("host", "path")))
+              .withColumn("rule", rule).withColumn("score", learnt))
     learned = F.when(F.col("score") >= limit, "block").otherwise("allow")
     ruled = verdicts[F.col("rule")] if rules else F.lit(None).cast("string")
     return judged.select("page_id", "host", "path", "rule", F.coalesce(ruled, learned).alias("verdict"), "score")
