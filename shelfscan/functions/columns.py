@@ -63,11 +63,21 @@ def blank_default(c: Column | str, default: Column) -> Column:
     return F.coalesce(F.nullif(F.rtrim(col), F.lit("")), default)
 
 
+ISO_8601 = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?)?$"
+
+
 def parse_iso(c: Column | str) -> Column:
     """ISO 8601 text (date, or date and time with 'T' or space) to timestamp_ntz.
     NULL for blank or unparseable text."""
     col = F.trim(_col(c))
-    return F.when(col != F.lit(""), col.try_cast("timestamp_ntz"))
+    return F.when(col.rlike(ISO_8601), col.try_cast("timestamp_ntz"))
+
+
+def require_iso(c: Column | str, name: str) -> Column:
+    """As ``parse_iso``, but text that is neither blank nor a date fails the job and names the value."""
+    col = _col(c)
+    problem = F.concat(F.lit(f"{name} is not an ISO 8601 date-time: "), col)
+    return F.when(~is_blank(col) & parse_iso(col).isNull(), F.raise_error(problem).cast("timestamp_ntz")).otherwise(parse_iso(col))
 
 
 def to_int_or_zero(c: Column | str) -> Column:

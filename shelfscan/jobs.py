@@ -364,16 +364,12 @@ def submitter_feed_latency(spark, base):
 
 
 def nightly_scan_batch(spark, base):
-    """The nightly batch computed as one lazy plan: the status refresh reads
-    the retail table grown by the retail load's rows."""
-    t = _t(spark, base)
-    retail_new = reporting.retail_reporting_load(t.scan_matched, t.scan_unmatched, t.sku_detail,
-                                                 _config(t), t.retail_reporting, RUN_TIME, RUN_USER)
-    grown = t.retail_reporting.unionByName(retail_new)
-    run_date = dt.datetime(RUN_TIME.year, RUN_TIME.month, RUN_TIME.day)
-    run = status.StatusRun(t, _scope(t), run_date, RUN_USER, run_id=STATUS_RUN_ID, retail=grown)
-    return run.new_history()
+    """Submitter load, retail load and status refresh, each written; the new status history."""
+    from shelfscan.plans.batch import run_nightly_batch
 
+    wh = _warehouse(spark, base, "nightly")
+    run_nightly_batch(wh, RUN_TIME, RUN_USER, STATUS_RUN_ID)
+    return wh.store_attribute.read()
 
 
 # --- runs that write: restarts, streams, backfill, concurrent refreshes ------
@@ -418,6 +414,13 @@ def retail_load_restart(spark, base):
     return wh.retail_reporting.appended()
 
 
+def _stream_source(spark, base, name: str) -> tuple[str, str | None]:
+    """(folder, file filter) to stream a table from, be it one file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/{name}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (path.toString(), None) if files.getFileStatus(path).isDirectory() else (base, path.getName())
+
+
 def _stream_load(spark, base, target: str, stop: bool):
     from pyspark.errors import StreamingQueryException
 
@@ -426,15 +429,16 @@ def _stream_load(spark, base, target: str, stop: bool):
     wh = _warehouse(spark, base, f"stream-{target}")
     checkpoint = wh.work + "/_stream_checkpoint"
     hook = _stop_once() if stop else None
-    kwargs = dict(matched_glob="scan_matched.parquet", unmatched_glob="scan_unmatched.parquet")
+    feeds = [_stream_source(spark, base, name) for name in ("scan_matched", "scan_unmatched")]
+    kwargs = dict(matched_glob=feeds[0][1], unmatched_glob=feeds[1][1])
     try:
-        return run_load_stream(spark, wh, base, base, target, RUN_USER, checkpoint,
+        return run_load_stream(spark, wh, feeds[0][0], feeds[1][0], target, RUN_USER, checkpoint,
                                before_commit=hook, **kwargs)
-    except StreamingQueryException:
-        if not stop:
+    except StreamingQueryException as error:
+        if not stop or "before its commit" not in str(error):
             raise
     # restart from the saved progress
-    return run_load_stream(spark, wh, base, base, target, RUN_USER, checkpoint, **kwargs)
+    return run_load_stream(spark, wh, feeds[0][0], feeds[1][0], target, RUN_USER, checkpoint, **kwargs)
 
 
 def scan_stream_submitter_load(spark, base):
@@ -460,8 +464,8 @@ def scan_stream_status_refresh(spark, base):
     from shelfscan.streaming.scan_stream import start_refresh_stream
 
     wh = _warehouse(spark, base, "refresh-stream")
-    q = start_refresh_stream(wh, base, RUN_DATE, RUN_USER, wh.work + "/_stream_checkpoint",
-                             glob="retail_reporting.parquet")
+    folder, glob = _stream_source(spark, base, "retail_reporting")
+    q = start_refresh_stream(wh, folder, RUN_DATE, RUN_USER, wh.work + "/_stream_checkpoint", glob=glob)
     q.awaitTermination()
     return wh.store_attribute.read()
 

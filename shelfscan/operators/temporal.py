@@ -123,7 +123,7 @@ def overlap_pairs(df: DataFrame, keys: Sequence[str], id_col: str = "row_id",
                                                   if c not in (id_col, start, end, *keys)])
     cond = reduce(lambda x, y: x & y, [a[f"__k_{k}"] == b[k] for k in keys]) \
         & (a["__month"] == b["__pmonth"]) & (a["a_id"] != b["b_id"]) \
-        & b["b_from"].between(a["a_from"], a["a_to"])
+        & b["b_from"].between(a["a_from"], a["a_to"]) & (a["a_from"] <= b["b_to"])
     pairs = a.join(b, cond, "inner").drop(*[f"__k_{k}" for k in keys], "__month", "__pmonth")
     # The same pair is found from both sides when both starts are equal.
     swap = pairs["a_id"] > pairs["b_id"]

@@ -112,7 +112,7 @@ def run_status_refresh(wh: ScanWarehouse, run_date, user: str, run_id: str,
                     raise
         raise RuntimeError("unreachable")
     except Exception as exc:
-        message = f"{type(exc).__name__}: {exc}"[:4000]
+        message = f"{type(exc).__name__}: {exc}"
         log_error(wh.spark, wh.error_log, interface, REFRESH_PROCEDURE, message, user,
                   now or dt.datetime.now())
         traceback.clear_frames(exc.__traceback__)

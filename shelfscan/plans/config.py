@@ -19,7 +19,7 @@ from shelfscan.functions.columns import (
     is_blank,
     norm_code,
     ntz_lit,
-    parse_iso,
+    parse_iso, require_iso,
     to_int_or_zero,
 )
 from shelfscan.operators.relational import active_rows, hierarchy_lookup
@@ -107,7 +107,7 @@ def placeholder_config(settings: DataFrame, company: DataFrame,
         "node_index", "code",
         _material_id("own_text", F.col("setting_id"), "OPCOMaterialID").alias("own_material_id"),
         _material_id("other_text", F.col("setting_id"), "AOMMaterialID").alias("other_material_id"),
-        parse_iso("cutoff_text").alias("cutoff"))
+        require_iso("cutoff_text", "FirstChainSubmittedDate").alias("cutoff"))
     comp = _active_companies(company).select(F.col("company_id").alias("category_id"), "__code")
     joined = typed.join(comp, norm_code(typed["code"]) == comp["__code"], "left")
     return joined.select("code", "own_material_id", "other_material_id", "cutoff",
@@ -122,7 +122,7 @@ def status_scope(settings: DataFrame, company: DataFrame,
     nodes = _active_config_nodes(settings, name).where(~is_blank("cutoff_text"))
     out = hierarchy_lookup(nodes, company, "code", 7)
     return out.select("code", "category_id", "company_id",
-                      parse_iso("cutoff_text").alias("cutoff"))
+                      require_iso("cutoff_text", "FirstChainSubmittedDate").alias("cutoff"))
 
 
 def category_parent_lookup(company: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ class FileMarks:
         try:
             out = self._fs.create(self._p(key), False)
         except Exception:
-            return False
+            if self.exists(key):
+                return False
+            raise
         try:
             out.write(bytearray(json.dumps(payload, sort_keys=True).encode("utf-8")))
         finally:
@@ -151,8 +153,9 @@ class HistoryStore:
         return f"{self.root}/version={version}"
 
     def _marks(self) -> list[tuple[str, str]]:
-        """(marker key, version) in commit order; keys are ``{seq}__{version}``."""
-        return [(k, k.split("__", 1)[1]) for k in self.marks.keys() if "__" in k]
+        """(marker key, version) in commit order. A key is the sequence number
+        alone, so that of two writers only one can take it."""
+        return [(k, self.marks.read(k)["version"]) for k in self.marks.keys() if k.isdigit()]
 
     def versions(self) -> list[str]:
         return [v for _, v in self._marks()]
@@ -168,7 +171,7 @@ class HistoryStore:
 
     def counts(self, version: str) -> dict:
         key = self._key(version)
-        return self.marks.read(key) if key else {}
+        return {k: v for k, v in self.marks.read(key).items() if k != "version"} if key else {}
 
     def read(self, version: str | None = None) -> DataFrame:
         """A committed version, by default the latest; the base table before any."""
@@ -202,7 +205,7 @@ class HistoryStore:
         seq = self.head() if expected_head is None else expected_head
         if expected_head is not None and self.head() != expected_head:
             raise ConcurrentCommit(version)
-        if not self.marks.create_new(f"{seq:08d}__{version}", counts):
+        if not self.marks.create_new(f"{seq:08d}", counts | {"version": version}):
             raise ConcurrentCommit(version)
         return counts
 

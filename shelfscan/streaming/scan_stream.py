@@ -2,11 +2,12 @@
 
 Both feeds are read as file streams with declared schemas; each micro-batch
 runs the batch load on its own lines against the target as grown by the
-earlier batches, in ``foreachBatch``. Feeds normally land as one file per
-submission day, and ``maxFilesPerTrigger=1`` per feed then gives one batch
-per day in arrival order. Every key of both loads contains
-``submitted_at``, so lines of different days never interact and a batch
-that happens to hold several days adds the same rows as one batch per day.
+earlier batches, in ``foreachBatch``. A micro-batch takes all files that have arrived, so a
+submission whose lines lie in several of them is loaded whole. Every key of
+both loads contains ``submitted_at``, so lines of different days never
+interact and a batch that holds several days adds the same rows as one batch
+per day. Lines that arrive after their submission was loaded are ignored, as
+in the batch load; start a batch when a delivery is complete.
 
 Exactly once: the stream's checkpoint records which batches finished, and
 a batch's rows are appended as the run ``{prefix}-{batch_id}`` of an
@@ -27,7 +28,7 @@ from shelfscan.plans.batch import ScanWarehouse
 from shelfscan.schemas import SCAN_LINE
 
 
-def feed_stream(spark: SparkSession, path: str, feed: str, files_per_batch: int | None = 1,
+def feed_stream(spark: SparkSession, path: str, feed: str, files_per_batch: int | None = None,
                 glob: str | None = None) -> DataFrame:
     """One feed as a file stream with the declared scan-line schema."""
     reader = spark.readStream.schema(SCAN_LINE)
@@ -47,7 +48,7 @@ def start_refresh_stream(wh: ScanWarehouse, retail_path: str, run_date, user: st
     from shelfscan.plans.batch import run_status_refresh
     from shelfscan.schemas import TABLES
 
-    reader = wh.spark.readStream.schema(TABLES["retail_reporting"]).option("maxFilesPerTrigger", 1)
+    reader = wh.spark.readStream.schema(TABLES["retail_reporting"])
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     arrivals = reader.parquet(retail_path)
