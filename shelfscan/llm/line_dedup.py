@@ -78,20 +78,19 @@ def _winnow_batches(batches: Iterator[pa.RecordBatch], least: int, sure: int) ->
 
 
 def _extend_batches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Of two documents laid on each other at a shift: the runs of equal lines with enough words, in characters."""
+    """Of two documents laid on each other at some shifts: the runs of equal lines with enough words, in characters."""
     for batch in sliced(batches, 500):
         rows = []
-        columns = (batch.column(c).to_pylist() for c in ("lines", "words", "chars", "earlier", "shift"))
-        for k, (lines, words, chars, earlier, shift) in enumerate(zip(*columns)):
+        columns = (batch.column(c).to_pylist() for c in ("lines", "words", "chars", "earlier", "shifts"))
+        for k, (lines, words, chars, earlier, shifts) in enumerate(zip(*columns)):
             own, other = np.frombuffer(lines, "u8"), np.frombuffer(earlier, "u8")
-            low, high = max(0, shift), min(len(own), len(other) + shift)
-            same = np.r_[False, own[low:high] == other[low - shift:high - shift], False]
-            edges = np.flatnonzero(same[1:] != same[:-1]) + low
             total = np.r_[0, np.cumsum(np.frombuffer(words, "i4"))]
             place = np.r_[0, np.cumsum(np.frombuffer(chars, "i4"))]
-            for a, b in zip(edges[::2], edges[1::2]):
-                if total[b] - total[a] >= least:
-                    rows.append((k, place[a], place[b]))
+            for shift in shifts:
+                low, high = max(0, shift), min(len(own), len(other) + shift)
+                same = np.r_[False, own[low:high] == other[low - shift:high - shift], False]
+                edges = np.flatnonzero(same[1:] != same[:-1]) + low
+                rows += [(k, place[a], place[b]) for a, b in zip(edges[::2], edges[1::2]) if total[b] - total[a] >= least]
         k, start, stop = np.array(rows, "i8").reshape(-1, 3).T
         yield pa.record_batch([batch.column("doc_id").take(pa.array(k)), batch.column("version").take(pa.array(k)),
                                pa.array(start.astype("i4")), pa.array(stop.astype("i4"))],
@@ -115,17 +114,18 @@ def repeated_runs(docs: DataFrame, least: int = 25, sure: int = 40) -> DataFrame
         f"doc_id {kind}, version long, lines binary, words binary, chars binary, grams array<long>, places array<int>"))
     prints = (lines.select("doc_id", "version", F.explode(F.arrays_zip("grams", "places")).alias("print"))
               .select(F.col("print.grams").alias("gram"), "doc_id", "version", F.col("print.places").alias("place")))
-    first = (prints.groupBy("gram").agg(F.min(F.struct("doc_id", "version", "place")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("gram", "first"))
+    first = materialise(prints.groupBy("gram").agg(F.min(F.struct("doc_id", "version", "place")).alias("first"), F.count("*").alias("n"))
+                        .where("n > 1").select("gram", "first"))
     laid = (prints.join(first, "gram").where("struct(doc_id, version, place) != first")
             .select("doc_id", "version", F.col("first.doc_id").alias("first_doc"),
                     F.col("first.version").alias("first_version"), (F.col("place") - F.col("first.place")).alias("shift"))
-            .where("shift > 0 or doc_id != first_doc or version != first_version").distinct())
+            .where("shift > 0 or doc_id != first_doc or version != first_version")
+            .groupBy("doc_id", "version", "first_doc", "first_version").agg(F.collect_set("shift").alias("shifts")))
     earlier = lines.select(F.col("doc_id").alias("first_doc"), F.col("version").alias("first_version"),
                            F.col("lines").alias("earlier"))
     both = (laid.join(earlier, ["first_doc", "first_version"])
             .join(lines.select("doc_id", "version", "lines", "words", "chars"), ["doc_id", "version"]))
-    return both.select("doc_id", "version", "lines", "words", "chars", "earlier", "shift").mapInArrow(
+    return both.select("doc_id", "version", "lines", "words", "chars", "earlier", "shifts").mapInArrow(
         partial(_extend_batches, least=least), f"doc_id {kind}, version long, start int, stop int")
 
 
