@@ -1,17 +1 @@
 """Column expressions used across the jobs; all are built-in Spark expressions."""
-
-from shelfscan.functions.columns import (
-    OPEN_END,
-    blank_default,
-    code_prefix,
-    flag_cast,
-    is_blank,
-    literal,
-    norm_code,
-    ntz_lit,
-    null_safe_key,
-    parse_iso,
-    shift_time,
-    to_day,
-    to_int_or_zero,
-)

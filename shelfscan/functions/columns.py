@@ -57,12 +57,6 @@ def is_blank(c: Column | str) -> Column:
     return col.isNull() | (F.trim(col) == F.lit(""))
 
 
-def blank_default(c: Column | str, default: Column) -> Column:
-    """The value, or ``default`` when it is NULL or blank."""
-    col = _col(c)
-    return F.coalesce(F.nullif(F.rtrim(col), F.lit("")), default)
-
-
 ISO_8601 = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?)?$"
 
 
@@ -89,21 +83,6 @@ def to_int_or_zero(c: Column | str) -> Column:
             .when(col.rlike(SIGNED_INTEGER), F.trim(col).try_cast("bigint")))
 
 
-def to_day(c: Column | str) -> Column:
-    """Midnight of the same day, as timestamp_ntz."""
-    return _col(c).cast("date").cast("timestamp_ntz")
-
-
 def shift_time(c: Column | str, days: int = 0, seconds: int = 0) -> Column:
     """Add whole days and seconds keeping the time of day."""
     return _col(c) + F.make_dt_interval(F.lit(days), F.lit(0), F.lit(0), F.lit(seconds))
-
-
-def flag_cast(c: Column | str, to: str = "int") -> Column:
-    """Cast a flag between boolean and integer."""
-    return _col(c).cast(to)
-
-
-def null_safe_key(*cols: Column | str) -> Column:
-    """A struct of key columns; struct equality via eqNullSafe treats NULLs as equal."""
-    return F.struct(*[_col(c) for c in cols])

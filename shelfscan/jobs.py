@@ -1,7 +1,7 @@
 """Runnable reports: each function takes a SparkSession and the folder that
 holds the input tables (``{folder}/{table}.parquet``) and returns the
-report's DataFrame, using the default run parameters below. Loads return
-the rows they would append; ``shelfscan.plans.batch`` performs the writes.
+report's DataFrame, using the default run parameters below. Jobs that write do
+so in a new folder of the shared work folder and return what they wrote.
 """
 
 from __future__ import annotations
@@ -10,9 +10,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from shelfscan.operators.relational import materialize_small
 from shelfscan.plans import activity, calendar, checks, config, feeds, reporting, status
+from shelfscan.plans.batch import (ScanWarehouse, monthly_run_dates, run_backfill, run_nightly_batch,
+                                   run_retail_load, run_status_refresh, run_submitter_load)
+from shelfscan.session import fresh_dir
 from shelfscan.sources.tables import Tables
 
 # Default run parameters of the reports.
@@ -44,6 +46,14 @@ def _lines(t: Tables) -> DataFrame:
     return reporting.reporting_lines(t.scan_matched, t.scan_unmatched)
 
 
+def _stored(rows: DataFrame, table: str) -> DataFrame:
+    """``rows``, written to the Parquet table ``table`` in a new folder of the
+    shared work folder, and read back from there."""
+    path = f"{fresh_dir(rows.sparkSession, 'report')}/{table}"
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 # --- configuration ----------------------------------------------------------
 
 def setting_lookup(spark, base):
@@ -67,8 +77,9 @@ def category_parent_lookup(spark, base):
 
 
 def config_conversion_errors(spark, base):
-    return config.config_conversion_errors(_t(spark, base).system_setting, INTERFACE, PROCEDURE,
+    rows = config.config_conversion_errors(_t(spark, base).system_setting, INTERFACE, PROCEDURE,
                                            RUN_USER, RUN_TIME)
+    return _stored(rows, "error_log")
 
 
 def config_placeholder_conflicts(spark, base):
@@ -84,9 +95,10 @@ def feed_submissions_distinct(spark, base):
 
 
 def submitter_reporting_load(spark, base):
-    t = _t(spark, base)
-    return reporting.submitter_reporting_load(t.scan_matched, t.scan_unmatched,
-                                              t.submitter_reporting, RUN_TIME, RUN_USER)
+    """One submitter load, appended in one write; the rows it added."""
+    wh = _warehouse(spark, base, "submitter-load")
+    run_submitter_load(wh, RUN_TIME, RUN_USER, "submitter-load")
+    return wh.submitter_reporting.appended()
 
 
 def submitter_load_rerun(spark, base):
@@ -131,9 +143,10 @@ def placeholder_flag_upgrade(spark, base):
 
 
 def retail_reporting_load(spark, base):
-    t = _t(spark, base)
-    return reporting.retail_reporting_load(t.scan_matched, t.scan_unmatched, t.sku_detail,
-                                           _config(t), t.retail_reporting, RUN_TIME, RUN_USER)
+    """One retail load, appended in one write; the rows it added."""
+    wh = _warehouse(spark, base, "retail-load")
+    run_retail_load(wh, RUN_TIME, RUN_USER, "retail-load")
+    return wh.retail_reporting.appended()
 
 
 def retail_load_rerun(spark, base):
@@ -168,7 +181,8 @@ def late_lines_after_load(spark, base):
 
 def scan_line_quarantine(spark, base):
     t = _t(spark, base)
-    return feeds.scan_line_quarantine(t.scan_matched, t.scan_unmatched, t.sku_detail, _config(t))
+    rows = feeds.scan_line_quarantine(t.scan_matched, t.scan_unmatched, t.sku_detail, _config(t))
+    return _stored(rows, "quarantined_lines")
 
 
 def unknown_materials(spark, base):
@@ -200,11 +214,13 @@ def _status_run(spark, base, run_id: str = STATUS_RUN_ID) -> status.StatusRun:
 
 
 def first_submissions(spark, base):
-    return _status_run(spark, base).first()
+    t = _t(spark, base)
+    return status.first_submissions(_scope(t), t.retail_reporting)
 
 
 def optin_stores(spark, base):
-    return _status_run(spark, base).optins()
+    t = _t(spark, base)
+    return status.optin_stores(_scope(t), t.initiative, t.type_code, t.store_enrolment, RUN_DATE)
 
 
 def scan_status(spark, base):
@@ -228,7 +244,10 @@ def status_versions_opened(spark, base):
 
 
 def status_history_refresh(spark, base):
-    return _status_run(spark, base).new_history()
+    """One refresh, its complete new history written in one write; that history."""
+    wh = _warehouse(spark, base, "status-refresh")
+    run_status_refresh(wh, RUN_DATE, RUN_USER, STATUS_RUN_ID)
+    return wh.store_attribute.read()
 
 
 def status_refresh_rerun(spark, base):
@@ -262,8 +281,8 @@ def onboarding_by_cycle(spark, base):
 
 
 def optin_without_submissions(spark, base):
-    run = _status_run(spark, base)
-    return status.optin_without_submissions(run.optins(), run.first(), run.retail)
+    return status.optin_without_submissions(optin_stores(spark, base), first_submissions(spark, base),
+                                            _t(spark, base).retail_reporting)
 
 
 # --- checks and activity ----------------------------------------------------
@@ -283,7 +302,7 @@ def duplicate_scan_lines(spark, base):
 
 def status_history_integrity(spark, base):
     t = _t(spark, base)
-    return checks.status_history_integrity(t.store_attribute, t.type_code)
+    return _stored(checks.status_history_integrity(t.store_attribute, t.type_code), "history_faults")
 
 
 def status_history_overlaps(spark, base):
@@ -365,8 +384,6 @@ def submitter_feed_latency(spark, base):
 
 def nightly_scan_batch(spark, base):
     """Submitter load, retail load and status refresh, each written; the new status history."""
-    from shelfscan.plans.batch import run_nightly_batch
-
     wh = _warehouse(spark, base, "nightly")
     run_nightly_batch(wh, RUN_TIME, RUN_USER, STATUS_RUN_ID)
     return wh.store_attribute.read()
@@ -393,18 +410,13 @@ def _stop_once():
     return hook
 
 
-def _warehouse(spark, base, purpose: str):
-    from shelfscan.plans.batch import ScanWarehouse
-    from shelfscan.session import fresh_dir
-
+def _warehouse(spark, base, purpose: str) -> ScanWarehouse:
     return ScanWarehouse(spark, base, fresh_dir(spark, purpose))
 
 
 def retail_load_restart(spark, base):
     """A retail load stopped after writing its rows but before committing,
     then started again with the same run id: the rows one run adds."""
-    from shelfscan.plans.batch import run_retail_load
-
     wh = _warehouse(spark, base, "retail-restart")
     try:
         run_retail_load(wh, RUN_TIME, RUN_USER, "retail-load", before_commit=_stop_once())
@@ -454,8 +466,6 @@ def scan_stream_restart(spark, base):
 
 
 def status_refresh_backfill(spark, base):
-    from shelfscan.plans.batch import monthly_run_dates, run_backfill
-
     wh = _warehouse(spark, base, "backfill")
     return run_backfill(wh, monthly_run_dates(BACKFILL_FIRST, BACKFILL_LAST), RUN_USER)
 
@@ -475,8 +485,6 @@ def status_refresh_concurrent_runs(spark, base):
     history; the compare-and-set commit applies them one after the other."""
     from concurrent.futures import ThreadPoolExecutor
 
-    from shelfscan.plans.batch import run_status_refresh
-
     wh = _warehouse(spark, base, "concurrent")
     with ThreadPoolExecutor(max_workers=2) as pool:
         runs = [pool.submit(run_status_refresh, wh, d, RUN_USER, f"refresh-{d:%Y%m%d}")

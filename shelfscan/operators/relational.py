@@ -12,10 +12,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.functions.columns import is_blank, literal, norm_code, ntz_lit
+from shelfscan.functions.columns import literal, norm_code, ntz_lit
 
 
 # --- filters and predicates -------------------------------------------------
@@ -36,11 +36,6 @@ def require_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns]))
 
 
-def non_blank(df: DataFrame, column: str) -> DataFrame:
-    """Drop rows whose text is NULL, empty or only blanks."""
-    return df.where(~is_blank(column))
-
-
 def changed_rows(df: DataFrame, new: str, old: str) -> DataFrame:
     """Rows whose new value differs from the old; a NULL old value counts as
     empty text and a NULL new value never counts as a change."""
@@ -68,16 +63,6 @@ def classify(rules: Sequence[tuple[Column, Column | str]]) -> Column:
 
 # --- joins ------------------------------------------------------------------
 
-def equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on equal key columns; duplicates on either side multiply."""
-    return left.join(right, list(keys), "inner")
-
-
-def lookup_enrich(df: DataFrame, dim: DataFrame, on: Column) -> DataFrame:
-    """Left join a dimension; unmatched rows stay, with NULL dimension columns."""
-    return df.join(dim, on, "left")
-
-
 def hierarchy_lookup(df: DataFrame, dim: DataFrame, code: str, prefix_len: int = 7,
                      id_name: str = "category_id", parent_name: str = "company_id") -> DataFrame:
     """Resolve a code and its prefix parent against active dimension rows
@@ -111,25 +96,6 @@ def any_key_join(df: DataFrame, dim: DataFrame, key: str, columns: Sequence[str]
     return out.drop("__v", row_id)
 
 
-def exists_flag(df: DataFrame, other: DataFrame, keys: Sequence[tuple[str, str]],
-                name: str) -> DataFrame:
-    """Add boolean ``name``: some row of ``other`` has equal keys (plain equality).
-
-    ``other`` is reduced to its distinct keys first, so duplicates on the right
-    never multiply rows on the left."""
-    right_keys = [r for _, r in keys]
-    hits = (other.select(*[F.col(r).alias(f"__k{i}") for i, r in enumerate(right_keys)])
-            .where(reduce(lambda a, b: a & b,
-                          [F.col(f"__k{i}").isNotNull() for i in range(len(keys))]))
-            .distinct()
-            .withColumn("__hit", F.lit(True)))
-    cond = reduce(lambda a, b: a & b,
-                  [df[l] == hits[f"__k{i}"] for i, (l, _) in enumerate(keys)])
-    out = df.join(hits, cond, "left")
-    return (out.withColumn(name, F.coalesce(F.col("__hit"), F.lit(False)))
-            .drop("__hit", *[f"__k{i}" for i in range(len(keys))]))
-
-
 def anti_join(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` with no row of ``other`` of equal keys. A NULL key part
     never matches, so such rows always survive."""
@@ -147,52 +113,8 @@ def guarded_anti_join(df: DataFrame, other: DataFrame, keys: Sequence[str],
     return df.join(o, cond, "left_anti")
 
 
-def cutoff_join(df: DataFrame, dim: DataFrame, key: str, time: str,
-                cutoff: str) -> DataFrame:
-    """Equi join on ``key`` keeping pairs with ``time >= cutoff``."""
-    return df.join(dim, (df[key] == dim[key]) & (df[time] >= dim[cutoff]), "inner")
-
-
-def upgrade_flags(df: DataFrame, evidence: DataFrame, keys: Sequence[str],
-                  flags: Sequence[tuple[str, str]]) -> DataFrame:
-    """Turn ``df`` flags on where ``evidence`` holds a true flag for equal keys.
-
-    ``flags`` pairs a df flag with an evidence flag. The evidence is rolled up
-    per key first (map-side partial aggregation), then left joined; a flag that
-    is true stays true. NULL key parts never match."""
-    ev = (require_keys(evidence, keys)
-          .groupBy(*keys)
-          .agg(*[F.bool_or(F.coalesce(F.col(e), F.lit(False))).alias(f"__ev_{e}")
-                 for _, e in flags]))
-    out = df.join(ev, list(keys), "left")
-    for target, e in flags:
-        out = out.withColumn(target, F.col(target) | F.coalesce(F.col(f"__ev_{e}"), F.lit(False)))
-    return out.drop(*[f"__ev_{e}" for _, e in flags]).select(*df.columns)
-
-
-def update_by_key(target: DataFrame, updates: DataFrame, key: str,
-                  sets: dict[str, Column], only_where: Column | None = None) -> DataFrame:
-    """Overwrite columns of target rows whose key is in ``updates`` (one row per
-    key); other rows pass through unchanged. ``sets`` expressions may use the
-    update's columns, which are prefixed ``u_``."""
-    u = updates.select(F.col(key).alias("__u_key"),
-                       *[F.col(c).alias(f"u_{c}") for c in updates.columns if c != key])
-    joined = target.join(u, target[key] == u["__u_key"], "left")
-    hit = F.col("__u_key").isNotNull()
-    if only_where is not None:
-        hit = hit & only_where
-    cols = [F.when(hit, sets[c]).otherwise(F.col(c)).alias(c) if c in sets else F.col(c)
-            for c in target.columns]
-    return joined.select(*cols)
-
-
 # --- rollups ----------------------------------------------------------------
 
-def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct projection; NULLs compare equal."""
-    return df.select(*columns).distinct()
-
-
 def flag_rollup(df: DataFrame, keys: Sequence[str],
                 conditions: dict[str, Column]) -> DataFrame:
     """Per group, whether any row meets each condition; never NULL.
@@ -211,19 +133,8 @@ def flag_rollup(df: DataFrame, keys: Sequence[str],
         (F.col("__flags").bitwiseAND(F.lit(1 << i)) != 0).alias(n) for i, n in enumerate(names)])
 
 
-def first_seen(df: DataFrame, keys: Sequence[str], time: str,
-               name: str = "first_seen") -> DataFrame:
-    """Earliest time per group."""
-    return df.groupBy(*keys).agg(F.min(time).alias(name))
-
-
 # --- set operations ---------------------------------------------------------
 
-def union_feeds(feeds: Sequence[DataFrame]) -> DataFrame:
-    """Bag union of feeds, each made distinct on its own."""
-    return reduce(lambda a, b: a.unionByName(b), [f.distinct() for f in feeds])
-
-
 def prefer_rows(df: DataFrame, key: str, flag: str) -> DataFrame:
     """All rows of a key's best tier: its ``flag``-true rows if it has any,
     otherwise its ``flag``-false rows. NULL flags are dropped.
@@ -264,41 +175,26 @@ def incremental_union(feeds: Sequence[DataFrame], target: DataFrame, keys: Seque
     return reduce(lambda a, b: a.unionByName(b), added)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked first.
-
-    Counts at most ``max_rows + 1`` rows (a small job on a small input); above
-    the bound the frame is returned without a hint and Spark falls back to a
-    shuffled join, so the broadcast never grows with the data unchecked."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def value_bytes(df: DataFrame) -> int:
+    """About how many bytes the values of ``df`` take in memory: 16 a value
+    plus the length of texts, added up in one partially aggregated pass."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema
+             if f.dataType.typeName() == "string"]
+    width = reduce(lambda a, b: a + b, texts, F.lit(16 * len(df.columns)))
+    return df.agg(F.sum(width)).first()[0] or 0
 
 
 def attach_context(df: DataFrame, contexts: Sequence, columns: Sequence[str]) -> DataFrame:
-    """Give every row the values of a small context table's rows (collected,
-    bounded), as literal columns: one copy of ``df`` per context row, none
+    """Give every row the values of a small context table's rows (collected),
+    as literal columns: each row once per context row, in one pass; no rows
     when the context is empty."""
-    parts = [df.withColumns({c: literal(row[c]) for c in columns}) for row in contexts]
-    if not parts:
+    if not contexts:
         return df.withColumns({c: F.lit(None) for c in columns}).limit(0)
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def materialize_small(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Compute a small, bounded table once and keep it as a local relation.
-
-    Meant for tables bounded by construction (rows of one configuration
-    document, a calendar context): at most ``max_rows + 1`` rows are fetched;
-    within the bound the rows become a local table that every later join
-    broadcasts without recomputing it, above it the frame is returned as is
-    and joins stay shuffled."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    rows = [F.struct(*[literal(row[c]).alias(c) for c in columns]) for row in contexts]
+    return df.select("*", F.inline(F.array(*rows)))
 
 
-def rank_top(df: DataFrame, partition: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Rows ranked first in their partition (ties all kept)."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn("__r", F.rank().over(w)).where(F.col("__r") == 1).drop("__r")
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Compute a table that one configuration document bounds once, and keep it
+    as a local relation that later joins use without recomputing it."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)

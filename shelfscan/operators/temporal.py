@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.functions.columns import OPEN_END, ntz_lit, shift_time
+from shelfscan.functions.columns import ntz_lit, shift_time
 
 
 def valid_at(df: DataFrame, at, start: str = "valid_from", end: str = "valid_to") -> DataFrame:
@@ -77,21 +77,20 @@ def as_of_join(df: DataFrame, history: DataFrame, keys: Sequence[tuple[str, str]
     return df.join(current, cond, "left")
 
 
-def scd2_apply(history: DataFrame, closes: DataFrame, opens: DataFrame) -> DataFrame:
-    """The whole new history: rows not closed pass unchanged, closed rows are
-    replaced by their new form, and new versions are appended.
-
-    ``closes`` holds the closed versions in full (same columns as the
-    history, one row per row_id). Nothing is deleted, so the result has the
-    old row count plus the number of new versions."""
-    untouched = history.join(closes.select("row_id"), ["row_id"], "left_anti")
-    cols = history.columns
-    return untouched.unionByName(closes.select(*cols)).unionByName(opens.select(*cols))
-
-
-def open_end() -> Column:
-    """The validity end of an open version."""
-    return ntz_lit(OPEN_END)
+def scd2_apply(history: DataFrame, ends: DataFrame, changes: dict[str, Column],
+               opens: DataFrame) -> DataFrame:
+    """The whole new history, in one pass over the old one.
+
+    Active versions whose ``row_id`` stands in ``ends`` (one row per row_id)
+    take the values of ``changes``, which may use the other columns of
+    ``ends``; all other versions pass unchanged and ``opens`` are appended.
+    Nothing is deleted, so the result has the old row count plus the number of
+    new versions."""
+    joined = history.join(ends.withColumn("__ends", F.lit(True)), ["row_id"], "left")
+    closes = F.col("__ends") & F.col("active")
+    kept = joined.select(*[F.when(closes, changes[c]).otherwise(F.col(c)).alias(c) if c in changes
+                           else F.col(c) for c in history.columns])
+    return kept.unionByName(opens.select(*history.columns))
 
 
 def overlap_pairs(df: DataFrame, keys: Sequence[str], id_col: str = "row_id",

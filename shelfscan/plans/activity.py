@@ -12,13 +12,6 @@ from shelfscan.plans.reporting import FEEDS, SUBMISSION_KEY
 from shelfscan.plans.status import SCAN_STATUS_ATTRIBUTE, type_ids
 from shelfscan.schemas import SCAN_LINE
 
-# Relative standard deviation of the distinct-count sketches: 1%, so a 5%
-# error is five standard deviations away.
-SKETCH_RSD = 0.01
-# Groups whose sketch estimate is below this are recounted exactly; with a
-# 1% deviation no group of fewer than 100 values can be estimated above it.
-EXACT_BELOW = 200
-
 
 def tagged_lines(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
     """Lines of both feeds with a ``feed`` column."""
@@ -126,52 +119,27 @@ def status_transition_counts(history: DataFrame, types: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("store_id").alias("stores"))
 
 
-def approx_distinct(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    """Distinct ``value`` per group: a HyperLogLog++ sketch (1% relative
-    standard deviation), replaced by an exact count for groups whose
-    estimate is small. Only the rows of those small groups are recounted,
-    so the exact pass stays bounded while large groups keep their sketch."""
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, SKETCH_RSD).alias("__est"))
-    small = est.where(F.col("__est") < EXACT_BELOW).select(*keys)
-    null_safe = [df[k].eqNullSafe(small[k]) for k in keys]
-    cond = null_safe[0]
-    for c in null_safe[1:]:
-        cond = cond & c
-    exact = (df.join(small, cond, "left_semi").groupBy(*keys)
-             .agg(F.count_distinct(value).alias("__exact")))
-    cond2 = [est[k].eqNullSafe(exact[k]) for k in keys]
-    c2 = cond2[0]
-    for c in cond2[1:]:
-        c2 = c2 & c
-    out = est.join(exact, c2, "left").select(
-        *[est[k] for k in keys],
-        F.coalesce(F.col("__exact"), F.col("__est")).cast("double").alias(name))
-    return out
-
-
 def approx_distinct_stores(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
-    """Approximate distinct stores per submitter and month of week end."""
+    """Distinct stores per submitter and month of week end. Readers need an
+    estimate only, but one distinct that aggregates before its shuffle gives
+    the exact number in a single pass over the lines."""
     lines = active_rows(tagged_lines(matched, unmatched)).where(
-        F.col("store_id").isNotNull() & F.col("week_end").isNotNull()).select(
-        "submitter", F.trunc(F.to_date("week_end"), "month").alias("month"), "store_id")
-    return approx_distinct(lines, ["submitter", "month"], "store_id", "stores_approx")
+        F.col("store_id").isNotNull() & F.col("week_end").isNotNull())
+    stores = lines.select("submitter", F.trunc(F.to_date("week_end"), "month").alias("month"),
+                          "store_id").distinct()
+    return stores.groupBy("submitter", "month").agg(
+        F.count(F.lit(1)).cast("double").alias("stores_approx"))
 
 
 def approx_category_reach(retail: DataFrame) -> DataFrame:
-    """Approximate distinct stores per category and month of the loaded
-    table, in total and with own-brand products reported."""
-    rr = active_rows(retail).where(
-        F.col("store_id").isNotNull() & F.col("week_end").isNotNull()).select(
-        "category_id", F.trunc(F.to_date("week_end"), "month").alias("month"), "store_id",
-        "own_reported")
-    keys = ["category_id", "month"]
-    total = approx_distinct(rr, keys, "store_id", "stores_approx")
-    own = approx_distinct(rr.where(F.col("own_reported")), keys, "store_id", "own_approx")
-    cond = total["category_id"].eqNullSafe(own["category_id"]) & (total["month"] == own["month"])
-    out = total.join(own, cond, "left").select(
-        total["category_id"], total["month"], "stores_approx",
-        F.coalesce(F.col("own_approx"), F.lit(0.0)).alias("own_approx"))
-    return out
+    """Distinct stores per category and month of the loaded table, in total and
+    with own-brand products reported; exact, in a single pass."""
+    rr = active_rows(retail).where(F.col("store_id").isNotNull() & F.col("week_end").isNotNull())
+    stores = rr.groupBy("category_id", F.trunc(F.to_date("week_end"), "month").alias("month"),
+                        "store_id").agg(F.bool_or("own_reported").alias("own"))
+    return stores.groupBy("category_id", "month").agg(
+        F.count(F.lit(1)).cast("double").alias("stores_approx"),
+        F.count_if("own").cast("double").alias("own_approx"))
 
 
 def submission_lag_quantiles(matched: DataFrame, unmatched: DataFrame,
@@ -194,10 +162,9 @@ def heavy_materials(matched: DataFrame, unmatched: DataFrame, share: float = 0.0
     which meets the allowed undercount of the approximate report."""
     lines = active_rows(tagged_lines(matched, unmatched)).where(F.col("material_id").isNotNull())
     counts = lines.groupBy("material_id").agg(F.count(F.lit(1)).alias("lines_approx"))
-    total = counts.agg(F.sum("lines_approx")).first()[0] or 0
-    return counts.where(F.col("lines_approx") >= F.lit(share * total)).select(
-        "material_id", "lines_approx",
-        (F.col("lines_approx") / F.lit(float(total) if total else 1.0)).alias("share"))
+    total = counts.agg(F.sum("lines_approx").alias("total"))  # one row; both sides share the counts
+    return counts.join(F.broadcast(total), F.col("lines_approx") >= share * F.col("total")).select(
+        "material_id", "lines_approx", (F.col("lines_approx") / F.col("total")).alias("share"))
 
 
 def submitter_feed_latency(matched: DataFrame, unmatched: DataFrame, calendar: DataFrame,

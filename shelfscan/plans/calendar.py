@@ -12,9 +12,6 @@ from shelfscan.operators.relational import active_rows, filter_codes
 from shelfscan.operators.temporal import adjacent_period, period_join, valid_at
 from shelfscan.params import to_run_date
 
-# Contexts are tiny (normally one row); more than this means a broken calendar.
-MAX_CYCLE_CONTEXTS = 1000
-
 
 def period_types(types: DataFrame, code: str) -> DataFrame:
     """Active PERIOD type ids with the given code."""
@@ -61,12 +58,9 @@ def sales_cycle(calendar: DataFrame, types: DataFrame, run_date) -> DataFrame:
 
 
 def cycle_contexts(calendar: DataFrame, types: DataFrame, run_date) -> list:
-    """The sales-cycle rows as Python values (a bounded handful of calendar
-    rows), for use as literals in the status rules."""
-    rows = sales_cycle(calendar, types, run_date).limit(MAX_CYCLE_CONTEXTS + 1).collect()
-    if len(rows) > MAX_CYCLE_CONTEXTS:
-        raise ValueError("the calendar yields too many sales-cycle contexts")
-    return rows
+    """The sales-cycle rows as Python values (the few calendar rows that hold
+    one date), for use as literals in the status rules."""
+    return sales_cycle(calendar, types, run_date).collect()
 
 
 def adjacent_periods(calendar: DataFrame, types: DataFrame) -> DataFrame:

@@ -6,11 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.operators.relational import active_rows, bounded_broadcast
+from shelfscan.operators.relational import active_rows
 from shelfscan.plans.activity import tagged_lines
 from shelfscan.plans.reporting import (
     FEEDS,
-    LOOKUP_BROADCAST_ROWS,
     SUBMISSION_KEY,
     _placeholder_ids,
     material_dimension,
@@ -55,8 +54,8 @@ def scan_line_quarantine(matched: DataFrame, unmatched: DataFrame, sku: DataFram
     """Every line the retail load cannot use, with the first reason that
     applies: inactive, no_store (unmatched feed only) or unknown_material."""
     lines = tagged_lines(matched, unmatched)
-    known = bounded_broadcast(known_materials(sku, config).withColumnRenamed(
-        "material_id", "__known").withColumn("__is_known", F.lit(True)), LOOKUP_BROADCAST_ROWS)
+    known = known_materials(sku, config).withColumnRenamed(
+        "material_id", "__known").withColumn("__is_known", F.lit(True))
     flagged = lines.join(known, lines["material_id"] == known["__known"], "left")
     reason = (F.when(~F.coalesce(F.col("active"), F.lit(False)), F.lit("inactive"))
               .when((F.col("feed") == FEEDS[1]) & F.col("store_id").isNull(), F.lit("no_store"))
@@ -71,8 +70,7 @@ def unknown_materials(matched: DataFrame, unmatched: DataFrame, sku: DataFrame,
     with line volume, stores, submitters and first and last submission."""
     lines = active_rows(tagged_lines(matched, unmatched)).where(F.col("material_id").isNotNull())
     known = sku.select("material_id").unionByName(_placeholder_ids(config).select("material_id"))
-    known = bounded_broadcast(known.where(F.col("material_id").isNotNull()).distinct(),
-                              LOOKUP_BROADCAST_ROWS)
+    known = known.where(F.col("material_id").isNotNull()).distinct()
     rest = lines.join(known, ["material_id"], "left_anti")
     return rest.groupBy("material_id").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("store_id").alias("stores"),

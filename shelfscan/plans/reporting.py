@@ -26,10 +26,10 @@ from shelfscan.operators.relational import (
     anti_join,
     any_key_join,
     audit_stamp,
-    bounded_broadcast,
     flag_rollup,
     incremental_union,
     prefer_rows,
+    value_bytes,
 )
 from shelfscan.schemas import RETAIL_REPORTING_COLUMNS, SUBMITTER_REPORTING_COLUMNS
 
@@ -119,8 +119,8 @@ def _placeholder_ids(config: DataFrame) -> DataFrame:
                  F.bool_or("p.other").alias("matched_other")))
 
 
-# Upper bound on the product lookup rows that may be broadcast to every task.
-LOOKUP_BROADCAST_ROWS = 2_000_000
+# The product lookup is broadcast if the product table's ids take at most so many bytes.
+LOOKUP_BROADCAST_BYTES = 64 * 2**20
 
 
 def material_roles(sku: DataFrame, config: DataFrame) -> DataFrame:
@@ -128,8 +128,8 @@ def material_roles(sku: DataFrame, config: DataFrame) -> DataFrame:
     category, kind): ``kind='sku'`` rows come from the product dimension
     (with ``own_brand`` and whether the category is configured),
     ``kind='ph'`` rows from the placeholder ids of the scan config."""
-    cfg = F.broadcast(_configured_categories(config))
-    dim = material_dimension(sku)
+    cfg = _configured_categories(config)
+    dim = material_dimension(sku).distinct()  # repeated products would multiply the lines
     dim = dim.join(cfg, dim["category_id"] == cfg["__cfg_cat"], "left").select(
         "material_id", "category_id", F.lit("sku").alias("kind"), "own_brand",
         F.coalesce(F.col("__configured"), F.lit(False)).alias("configured"),
@@ -144,18 +144,20 @@ def material_roles(sku: DataFrame, config: DataFrame) -> DataFrame:
     return dim.unionByName(ph)
 
 
-def report_groups(lines: DataFrame, sku: DataFrame, config: DataFrame) -> DataFrame:
+def report_groups(lines: DataFrame, sku: DataFrame, config: DataFrame,
+                  broadcast_bytes: int = LOOKUP_BROADCAST_BYTES) -> DataFrame:
     """One pass over the scan lines: join each line to what its material
     stands for and roll up per submitter, store submission and category.
 
-    The lookup is broadcast when its checked row count is small enough
-    (otherwise a shuffled join, whose hot material ids adaptive execution
+    The lookup is broadcast when the measured size of the product table allows
+    it (otherwise a shuffled join, whose hot material ids adaptive execution
     splits); the rollup aggregates partially before its shuffle, so a hot
     store submission or repeated lines never gather in one task.
 
     Flags: ``has_sku``/``own_sku``/``other_sku`` describe known products,
     ``has_ph``/``ph_own``/``ph_other`` the placeholder lines."""
-    roles = bounded_broadcast(material_roles(sku, config), LOOKUP_BROADCAST_ROWS)
+    small = value_bytes(sku.select("material_id", "category_id")) <= broadcast_bytes
+    roles = material_roles(sku, config).hint("broadcast" if small else "merge")
     joined = lines.join(roles, ["material_id"], "inner")
     sku_row = F.col("kind") == "sku"
     ph_row = F.col("kind") == "ph"

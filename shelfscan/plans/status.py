@@ -22,14 +22,13 @@ versions are an accepted outcome of these rules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions.columns import OPEN_END, norm_code, ntz_lit, shift_time
 from shelfscan.operators.relational import (
     active_rows,
     attach_context,
-    bounded_broadcast,
     changed_rows,
     classify,
     filter_codes,
@@ -38,6 +37,7 @@ from shelfscan.operators.temporal import as_of_join, period_join, scd2_apply, va
 from shelfscan.params import to_run_date
 from shelfscan.plans.calendar import cycle_contexts, periods_of_type
 from shelfscan.schemas import STORE_ATTRIBUTE_COLUMNS
+from shelfscan.session import materialise
 
 SCAN_INCENTIVE_TYPE = "00017"
 USER_OPTIN_SUBTYPE = "00015"
@@ -64,8 +64,7 @@ def first_submissions(scope: DataFrame, retail: DataFrame) -> DataFrame:
     """Earliest active loaded submission on or after each in-scope category's
     cutoff, per store, company and category. No upper bound: submissions
     after the run date count. Repeated scope rows change nothing."""
-    sc = bounded_broadcast(scope.select(
-        F.col("category_id").alias("__cat"), "company_id", "cutoff").distinct())
+    sc = scope.select(F.col("category_id").alias("__cat"), "company_id", "cutoff").distinct()
     rr = active_rows(retail).select("store_id", "category_id", "submitted_at")
     joined = rr.join(sc, (rr["category_id"] == sc["__cat"])
                      & (rr["submitted_at"] >= sc["cutoff"]), "inner")
@@ -91,19 +90,20 @@ def optin_stores(scope: DataFrame, initiative: DataFrame, types: DataFrame,
     enr = enr.where(norm_code("status") == "VALID")
     opted = enr.join(ini, (enr["initiative_id"] == ini["initiative_id"])
                      & (enr["brand_company_id"] == ini["__ini_company"]), "inner")
-    sc = bounded_broadcast(scope.select("category_id", F.col("company_id").alias("__sc_company"))
-                           .distinct())
+    sc = scope.select("category_id", F.col("company_id").alias("__sc_company")).distinct()
     pairs = opted.join(sc, opted["__ini_company"] == sc["__sc_company"], "inner")
     return pairs.select("store_id", "category_id").distinct()
 
 
 CONTEXT_COLUMNS = ["cycle_start", "prev_quarter_start", "prev_quarter_end", "next_cycle_start"]
+# What a status keeps of its sales cycle: the dates on which a C can take effect.
+CYCLE_COLUMNS = ["cycle_start", "next_cycle_start"]
 
 
 def scan_status(first: DataFrame, optins: DataFrame, contexts: list) -> DataFrame:
     """Classify each first-submission row as S, O, T, C or NULL (rules in the
     module docstring). ``contexts`` are the sales-cycle rows of the run date;
-    none gives no rows."""
+    none gives no rows, several give one row each, with its ``CYCLE_COLUMNS``."""
     o = optins.select(F.col("store_id").alias("__o_store"),
                       F.col("category_id").alias("__o_cat")).distinct() \
         .withColumn("__optin", F.lit(True))
@@ -118,7 +118,7 @@ def scan_status(first: DataFrame, optins: DataFrame, contexts: list) -> DataFram
         (f < F.col("prev_quarter_start"), "C"),
     ])
     return flagged.select("store_id", "company_id", "category_id", "first_submitted_at",
-                          rule.alias("status"))
+                          rule.alias("status"), *CYCLE_COLUMNS)
 
 
 def status_changes(status: DataFrame, history: DataFrame, attribute_type_id: str | None,
@@ -138,14 +138,13 @@ def status_changes(status: DataFrame, history: DataFrame, attribute_type_id: str
                        "valid_from", "valid_to")
     paired = as_of_join(status, hist, [("store_id", "__h_store"), ("category_id", "__h_cat")], r)
     return changed_rows(paired, "status", "attribute_value").select(
-        "replaced_row_id", "store_id", "category_id", "status")
+        "replaced_row_id", "store_id", "category_id", "status", *CYCLE_COLUMNS)
 
 
-def status_effective_date(changes: DataFrame, contexts: list, run_date) -> DataFrame:
-    """When each change takes effect: R for S, O and T; for C the cycle start
-    when R is that day, otherwise the next cycle start."""
+def status_effective_date(changes: DataFrame, run_date) -> DataFrame:
+    """When each change takes effect: R for S, O and T; for C the start of its
+    cycle when R is that day, otherwise the next cycle start."""
     r = to_run_date(run_date)
-    ctx = attach_context(changes, contexts, CONTEXT_COLUMNS)
     r_lit = ntz_lit(r)
     automated_from = F.when(F.to_date(F.col("cycle_start")) == F.lit(r.date()),
                             F.col("cycle_start")).otherwise(F.col("next_cycle_start"))
@@ -153,23 +152,28 @@ def status_effective_date(changes: DataFrame, contexts: list, run_date) -> DataF
         (F.col("status").isin("S", "O", "T"), r_lit),
         (F.col("status") == "C", automated_from),
     ])
-    return ctx.select(*changes.columns, eff.cast("timestamp_ntz").alias("effective_from"))
+    return changes.withColumn("effective_from", eff.cast("timestamp_ntz")).drop(*CYCLE_COLUMNS)
+
+
+def replaced_versions(effective: DataFrame) -> DataFrame:
+    """(row_id, replaced_at): the versions that a change replaces, and its earliest start."""
+    return (effective.where(F.col("replaced_row_id").isNotNull())
+            .groupBy(F.col("replaced_row_id").alias("row_id"))
+            .agg(F.min("effective_from").alias("replaced_at")))
+
+
+def closing_values(run_date, user: str) -> dict[str, Column]:
+    """What closing a version sets: it is valid until one second before its
+    replacement starts, and was updated at R by ``user``."""
+    return {"valid_to": shift_time(F.col("replaced_at"), seconds=-1),
+            "updated_at": ntz_lit(to_run_date(run_date)), "updated_by": F.lit(user)}
 
 
 def status_versions_closed(history: DataFrame, effective: DataFrame, run_date,
                            user: str) -> DataFrame:
-    """Active history versions replaced by a change, in their new form: valid
-    until one second before the replacement starts, updated at R by ``user``."""
-    r = to_run_date(run_date)
-    ends = (effective.where(F.col("replaced_row_id").isNotNull())
-            .groupBy(F.col("replaced_row_id").alias("row_id"))
-            .agg(F.min("effective_from").alias("__eff")))
-    closed = active_rows(history).join(ends, ["row_id"], "inner")
-    return closed.withColumns({
-        "valid_to": shift_time(F.col("__eff"), seconds=-1),
-        "updated_at": ntz_lit(r),
-        "updated_by": F.lit(user),
-    }).select(*STORE_ATTRIBUTE_COLUMNS)
+    """Active history versions replaced by a change, in their new form."""
+    closed = active_rows(history).join(replaced_versions(effective), ["row_id"], "inner")
+    return closed.withColumns(closing_values(run_date, user)).select(*STORE_ATTRIBUTE_COLUMNS)
 
 
 def new_row_id(run_id: str, *parts: str) -> F.Column:
@@ -203,11 +207,11 @@ class StatusRun:
     ``tables`` maps table names to DataFrames (see ``shelfscan.sources.tables.Tables``);
     ``scope`` is ``plans.config.status_scope`` of the settings."""
 
-    def __init__(self, tables, scope: DataFrame, run_date, user: str, run_id: str | None = None,
+    def __init__(self, tables, scope: DataFrame, run_date, user: str, run_id: str,
                  history: DataFrame | None = None, retail: DataFrame | None = None):
         self.r = to_run_date(run_date)
         self.user = user
-        self.run_id = run_id or f"status-refresh-{self.r:%Y-%m-%d}"
+        self.run_id = run_id
         self.t = tables
         self.scope = scope
         self.history = history if history is not None else tables["store_attribute"]
@@ -223,14 +227,20 @@ class StatusRun:
         return optin_stores(self.scope, self.t["initiative"], self.t["type_code"],
                             self.t["store_enrolment"], self.r)
 
-    def status(self) -> DataFrame:
+    def _status(self) -> DataFrame:
         return scan_status(self.first(), self.optins(), self.contexts)
 
+    def _changes(self) -> DataFrame:
+        return status_changes(self._status(), self.history, self.attribute_type_id, self.r)
+
+    def status(self) -> DataFrame:
+        return self._status().drop(*CYCLE_COLUMNS)
+
     def changes(self) -> DataFrame:
-        return status_changes(self.status(), self.history, self.attribute_type_id, self.r)
+        return self._changes().drop(*CYCLE_COLUMNS)
 
     def effective(self) -> DataFrame:
-        return status_effective_date(self.changes(), self.contexts, self.r)
+        return status_effective_date(self._changes(), self.r)
 
     def closed(self, effective: DataFrame | None = None) -> DataFrame:
         eff = self.effective() if effective is None else effective
@@ -240,11 +250,13 @@ class StatusRun:
         eff = self.effective() if effective is None else effective
         return status_versions_opened(eff, self.attribute_type_id, self.r, self.user, self.run_id)
 
-    def new_history(self, effective: DataFrame | None = None) -> DataFrame:
+    def new_history(self) -> DataFrame:
         """The whole new history: untouched rows, closed rows in their new
-        form and the new versions."""
-        eff = self.effective() if effective is None else effective
-        return scd2_apply(self.history, self.closed(eff), self.opened(eff))
+        form and the new versions. The changes are worked out once and kept, as
+        both closing and opening versions need them."""
+        eff = materialise(self.effective())
+        return scd2_apply(self.history, replaced_versions(eff), closing_values(self.r, self.user),
+                          self.opened(eff))
 
 
 def store_status_as_of(history: DataFrame, types: DataFrame, at) -> DataFrame:

@@ -9,9 +9,10 @@ beyond it) and splits skewed join partitions, so it is switched on here.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -51,24 +52,42 @@ def build_session(app_name: str = "shelfscan", master: str | None = None,
 def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged writes.
 
-    Read from ``spark.checkpoint.dir`` as the cluster sets it. Only when it is
-    unset (local runs and tests) a fresh folder is created and registered.
+    Read from ``spark.checkpoint.dir`` as the cluster sets it. Where it is
+    unset, a session that runs in one process gets a fresh temporary folder;
+    on a cluster, whose executors could not see that folder, it is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
     sc = spark.sparkContext
-    existing = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    existing = sc.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
-    import tempfile
-
+    if not runs_in_one_process(sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="shelfscan-work-")
     spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(local)
     return local
 
 
+def runs_in_one_process(master: str) -> bool:
+    """Whether driver and executors of this master share one process, and so one disk."""
+    return master == "local" or master.startswith("local[")
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared work folder and go on from the copy.
+
+    Cuts the lineage, so that later passes and lost executors read the copy
+    instead of running the steps before it again.
+    """
+    folder, sc = shared_work_dir(df.sparkSession), df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused sub-folder of the shared work folder."""
     return os.path.join(shared_work_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")

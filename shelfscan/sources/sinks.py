@@ -208,12 +208,3 @@ class HistoryStore:
         if not self.marks.create_new(f"{seq:08d}", counts | {"version": version}):
             raise ConcurrentCommit(version)
         return counts
-
-
-def append_rows(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Append a result to a Parquet folder, columns matched by name."""
-    df.select(*columns).write.mode("append").parquet(path)
-
-
-def path_join(root: str, *parts: str) -> str:
-    return "/".join([root.rstrip("/"), *parts]) if "://" in root else os.path.join(root, *parts)

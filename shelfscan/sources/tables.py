@@ -20,11 +20,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
 
 
-def table_scan(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Select the chosen columns of a table (a projection Catalyst prunes at the scan)."""
-    return df.select(*columns)
-
-
 class Tables(Mapping):
     """Lazy name -> DataFrame mapping over a folder of Parquet tables.
 

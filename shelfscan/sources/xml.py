@@ -79,12 +79,3 @@ def shred_elements(df: DataFrame, xml_col: str, parent: str, child: str,
             yield pd.DataFrame(rows, columns=out_schema.fieldNames())
 
     return df.select(*keep, F.col(xml_col).alias("__xml")).mapInPandas(shred, out_schema)
-
-
-def xml_shred(df: DataFrame, xml_col: str, attributes: dict[str, str],
-              path: tuple[str, str] = ("ScanData", "Config"),
-              keep: Sequence[str] = ()) -> DataFrame:
-    """Typed-text rows for every ``//parent/child`` element of well-formed
-    documents (``path`` gives parent and child); other documents give none."""
-    out = shred_elements(df, xml_col, path[0], path[1], attributes, keep)
-    return out.where(F.col("node_index").isNotNull()).drop("well_formed", "parse_error")

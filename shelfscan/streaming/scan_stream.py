@@ -10,7 +10,7 @@ per day. Lines that arrive after their submission was loaded are ignored, as
 in the batch load; start a batch when a delivery is complete.
 
 Exactly once: the stream's checkpoint records which batches finished, and
-a batch's rows are appended as the run ``{prefix}-{batch_id}`` of an
+a batch's rows are appended as a run named after stream and batch to an
 ``AppendableTable``, which a replayed batch overwrites instead of adding to
 and which readers only see once committed.
 """
@@ -39,6 +39,14 @@ def feed_stream(spark: SparkSession, path: str, feed: str, files_per_batch: int
     return reader.parquet(path).withColumn("feed", F.lit(feed))
 
 
+def _run_id(batch: DataFrame, prefix: str, batch_id: int) -> str:
+    """The run id of a micro-batch. It holds the stream's own id, which lives in
+    its checkpoint: a replayed batch has the same id, while a stream that starts
+    with a new checkpoint never takes its batches for finished ones."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{prefix}-{stream}-{batch_id:08d}"
+
+
 def start_refresh_stream(wh: ScanWarehouse, retail_path: str, run_date, user: str,
                          checkpoint: str, glob: str | None = None, prefix: str = "refresh",
                          available_now: bool = True):
@@ -57,7 +65,7 @@ def start_refresh_stream(wh: ScanWarehouse, retail_path: str, run_date, user: st
         if batch.isEmpty():
             return
         r = run_date or dt.datetime.now()
-        run_status_refresh(wh, r, user, f"{prefix}-{batch_id:08d}")
+        run_status_refresh(wh, r, user, _run_id(batch, prefix, batch_id))
 
     writer = arrivals.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -81,7 +89,7 @@ def start_load_stream(wh: ScanWarehouse, lines: DataFrame, target: str, user: st
         matched, unmatched = _split(batch)
         t = wh.tables()
         at = clock()
-        run_id = f"{prefix}-{batch_id:08d}"
+        run_id = _run_id(batch, prefix, batch_id)
         if target == "submitter_reporting":
             rows = reporting.submitter_reporting_load(matched, unmatched, t.submitter_reporting,
                                                       at, user, with_feed=True)

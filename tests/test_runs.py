@@ -55,7 +55,7 @@ def test_nightly_batch_resumes_after_a_failed_step_and_logs_it(spark, monkeypatc
     wh = warehouse(spark)
     real = status.StatusRun.new_history
 
-    def broken(self, effective=None):
+    def broken(self):
         raise ValueError("history unavailable")
 
     monkeypatch.setattr(status.StatusRun, "new_history", broken)
