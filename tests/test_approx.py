@@ -23,6 +23,19 @@ def test_distinct_store_estimates_within_bounds(spark):
     assert max(errs) <= 0.15 and sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
 
 
+def test_category_reach_counts_every_store_once(spark):
+    base = data_dir("sf0.001")
+    total, own = {}, {}
+    for r in Tables(spark, base).retail_reporting.where("active").collect():
+        if r["store_id"] is not None and r["week_end"] is not None:
+            key = (r["category_id"], r["week_end"].date().replace(day=1))
+            total.setdefault(key, set()).add(r["store_id"])
+            if r["own_reported"]:
+                own.setdefault(key, set()).add(r["store_id"])
+    got = {(r[0], r[1]): (r[2], r[3]) for r in jobs.approx_category_reach(spark, base).collect()}
+    assert got == {k: (len(v), len(own.get(k, ()))) for k, v in total.items()}
+
+
 def test_lag_quantiles_are_actual_values_near_the_rank(spark):
     base = data_dir("sf0.01")
     got = {r["submitter"]: r for r in jobs.submission_lag_quantiles(spark, base).collect()}
