@@ -18,7 +18,10 @@ from shelfscan.session import materialise
 
 HASH_SEED = 42
 TILE_ROWS = 32768
-COMPARE_ROWS = 64
+#: Rows compared at once: few enough for the results to stay in the processor's cache.
+COMPARE_ROWS = 8
+#: Links found before they are merged into groups, to bound the memory.
+MERGE_LINKS = 500_000
 
 
 def text_fingerprint(text: str | None, shingle: int) -> int:
@@ -86,13 +89,16 @@ def _compare_tiles(tiles: pd.DataFrame, radius: int) -> pd.DataFrame:
     first, second = parts[0].view("u8"), parts[-1].view("u8")
     shift = len(first) if len(parts) > 1 else 0
     root = np.arange(shift + len(second))
+    found, waiting = [], 0
     for start in range(0, len(first), COMPARE_ROWS):
-        rows = first[start:start + COMPARE_ROWS]
-        near = np.bitwise_count(rows[:, None] ^ second[None, :]) <= radius
-        i, j = np.nonzero(near)
-        i, j = root[i + start], root[j + shift]
-        if (apart := i != j).any():
-            root = local_roots(len(root), i[apart], j[apart])[root]
+        near = np.bitwise_count(first[start:start + COMPARE_ROWS, None] ^ second) <= radius
+        i, j = np.divmod(np.flatnonzero(near), len(second))
+        found.append((i + start, j + shift))
+        waiting += len(i)
+        if waiting > MERGE_LINKS or start + COMPARE_ROWS >= len(first):
+            i, j = (root[np.concatenate(ends)] for ends in zip(*found))
+            root = local_roots(len(root), i, j)[root]
+            found, waiting = [], 0
     values = np.concatenate(parts)
     linked = root != np.arange(len(root))
     return pd.DataFrame({"a": values[linked], "b": values[root[linked]]})
