@@ -1,137 +1,203 @@
-"""Delete passages that repeat across or within documents, by winnowing line hashes."""
+"""Delete passages that repeat across or within documents, wherever they begin, by winnowing word hashes."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.llm.common import sliced
 from shelfscan.session import materialise
 
-#: A line ends at a line break or a sentence end, with the white space after it; lines together are the text.
-LINE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
 #: An odd base of the rolling hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
+#: Scripts without spaces between words: each Chinese or Japanese character counts as a word,
+SINGLE = [(0x3040, 0x3100), (0x3400, 0xA000), (0xF900, 0xFB00), (0x20000, 0x32000)]
+#: and about every fourth letter begins one in Thai, Lao, Burmese and Khmer.
+JOINED = [(0x0E00, 0x0F00), (0x1000, 0x10A0), (0x1780, 0x1800)]
+
+
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """For each code point: 0 white space, 1 part of a word, 2 always begins a word."""
+    kinds = np.fromiter((not chr(c).isspace() for c in range(0x110000)), "u1", 0x110000)
+    for low, high in SINGLE:
+        kinds[low:high] = 2
+    for low, high in JOINED:
+        kinds[[c for c in range(low, high, 4) if chr(c).isalpha()]] = 2
+    return kinds
+
+
+@lru_cache(maxsize=2)
+def _many_powers(base: int, n: int) -> np.ndarray:
+    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(n - 1, base, "u8")])
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(max(n - 1, 0), base, "u8")])[:n]
+    return _many_powers(base, 1 << max(n, 2**16).bit_length())[:n]
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(BASE)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+def _spans(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of ``values`` from each start to its stop, the same wherever they stand."""
+    sums = np.r_[np.uint64(0), np.cumsum(values * _powers(BASE, len(values)), dtype="u8")]
+    return _mixed((sums[stops] - sums[starts]) * _powers(INVERSE, len(values) + 1)[starts])
 
 
-def winnow(hashes: np.ndarray, words: np.ndarray, ends: np.ndarray, least: int, sure: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints (first line, hash) of the documents whose lines follow each other.
+def word_runs(texts: list[str], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of ``least`` words of all texts: (hash, text, first character, character after the white space behind it).
 
-    A fingerprint stands for the shortest run of lines from its first one that
-    has ``least`` words. Each run that has just ``sure`` words gives the
-    smallest one within it, so that equal runs of ``sure`` words, wherever they
-    are, share a fingerprint. ``ends``: for each line, where its document ends.
+    White space only parts words; how much there is, and of which kind, makes no difference.
     """
-    n = len(hashes)
-    before = np.r_[0, np.cumsum(words)]
-    sums = np.r_[np.uint64(0), np.cumsum(hashes * _powers(BASE, n), dtype="u8")]
-    stop = np.searchsorted(before, before[:-1] + least)
-    gram = (sums[np.minimum(stop, n)] - sums[:-1]) * _powers(INVERSE, n)
-    gram = (gram ^ (gram >> np.uint64(31))) * np.uint64(BASE)
-    window = np.searchsorted(before, before[:-1] + sure)
-    start = np.flatnonzero(window <= ends)
-    best, at = gram[start], start.copy()
-    for d in range(1, sure):
-        follow = np.minimum(start + d, n - 1)
-        inside = (start + d < n) & (stop[follow] <= window[start])
-        if not inside.any():
-            break
-        lower = inside & (gram[follow] < best)
-        best[lower], at[lower] = gram[follow[lower]], follow[lower]
-    at = np.unique(at)
-    return at, gram[at]
+    code = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), "u4")
+    places = np.cumsum([0, *[len(t) + 1 for t in texts]])
+    kind = _kinds()[code]
+    begins = kind == 2
+    begins[1:] |= (kind[1:] == 1) & (kind[:-1] == 0)
+    begins[:1] |= kind[:1] == 1
+    start = np.flatnonzero(begins)
+    after = np.r_[start[1:], len(code)]
+    words = _spans(code * (kind > 0), start, after)
+    bounds = np.searchsorted(start, places)
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    first = np.flatnonzero(np.arange(len(start)) + least <= bounds[1:][text])
+    text = text[first]
+    stop = np.minimum(after[first + least - 1], places[text + 1] - 1)
+    return _spans(words, first, first + least), text, start[first] - places[text], stop - places[text]
+
+
+def winnow(hashes: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest hash of each ``width`` neighbours of one text stands; equal neighbours choose equally."""
+    if len(hashes) < width:
+        return np.empty(0, "i8")
+    start = np.flatnonzero(text[width - 1:] == text[:len(text) - width + 1])
+    best, at = hashes[start], start.copy()
+    for d in range(1, width):
+        lower = hashes[start + d] < best
+        best = np.where(lower, hashes[start + d], best)
+        at = np.where(lower, start + d, at)
+    return np.unique(at)
 
 
 def _winnow_batches(batches: Iterator[pa.RecordBatch], least: int, sure: int) -> Iterator[pa.RecordBatch]:
-    digest = xxhash.xxh64_intdigest
-    for batch in sliced(batches, 500):
-        texts = [LINE.findall(t) for t in batch.column("text").to_pylist()]
-        bare = [[line.strip() for line in lines] for lines in texts]
-        hashes = np.array([digest(line) for lines in bare for line in lines], "u8")
-        words = np.array([line.count(" ") + 1 for lines in bare for line in lines], "i8")
-        sizes = np.array([len(lines) for lines in texts], "i8")
-        ends = np.cumsum(sizes)
-        at, grams = winnow(hashes, words, np.repeat(ends, sizes), least, sure)
-        chars = np.array([len(line) for lines in texts for line in lines], "i4")
-        firsts = ends - sizes
-        cuts = np.searchsorted(at, np.r_[firsts, len(hashes)]).astype("i4")
-        local = (at - np.repeat(firsts, np.diff(cuts))).astype("i4")
-        raw, wide, long = hashes.tobytes(), words.astype("i4").tobytes(), chars.tobytes()
-        part = lambda b, k: [b[k * i:k * j] for i, j in zip(firsts.tolist(), ends.tolist())]
-        yield pa.record_batch(
-            [batch.column("doc_id"), batch.column("version"), pa.array(part(raw, 8), pa.binary()),
-             pa.array(part(wide, 4), pa.binary()), pa.array(part(long, 4), pa.binary()),
-             pa.ListArray.from_arrays(pa.array(cuts), pa.array(grams.view("i8"))),
-             pa.ListArray.from_arrays(pa.array(cuts), pa.array(local))],
-            ["doc_id", "version", "lines", "words", "chars", "grams", "places"])
-
-
-def _extend_batches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Of two documents laid on each other at some shifts: the runs of equal lines with enough words, in characters."""
-    for batch in sliced(batches, 500):
-        rows = []
-        columns = (batch.column(c).to_pylist() for c in ("lines", "words", "chars", "earlier", "shifts"))
-        for k, (lines, words, chars, earlier, shifts) in enumerate(zip(*columns)):
-            own, other = np.frombuffer(lines, "u8"), np.frombuffer(earlier, "u8")
-            total = np.r_[0, np.cumsum(np.frombuffer(words, "i4"))]
-            place = np.r_[0, np.cumsum(np.frombuffer(chars, "i4"))]
-            for shift in shifts:
-                low, high = max(0, shift), min(len(own), len(other) + shift)
-                same = np.r_[False, own[low:high] == other[low - shift:high - shift], False]
-                edges = np.flatnonzero(same[1:] != same[:-1]) + low
-                rows += [(k, place[a], place[b]) for a, b in zip(edges[::2], edges[1::2]) if total[b] - total[a] >= least]
-        k, start, stop = np.array(rows, "i8").reshape(-1, 3).T
-        yield pa.record_batch([batch.column("doc_id").take(pa.array(k)), batch.column("version").take(pa.array(k)),
-                               pa.array(start.astype("i4")), pa.array(stop.astype("i4"))],
-                              ["doc_id", "version", "start", "stop"])
+    for batch in sliced(batches, 100):
+        hashes, text, start, _ = word_runs(batch.column("text").to_pylist(), least)
+        at = winnow(hashes, text, sure - least + 1)
+        own, chosen = text[at], hashes[at]
+        link = np.zeros(len(at) + 1, "i4")
+        pair = _mixed(chosen[:-1] + _mixed(chosen[1:] + np.diff(at).astype("u8")))
+        link[1:-1] = np.where(own[1:] == own[:-1], (pair >> np.uint64(33)).astype("i4") | 1, 0)
+        cuts = pa.array(np.searchsorted(own, np.arange(batch.num_rows + 1)).astype("i4"))
+        columns = {"grams": chosen.view("i8"), "starts": start[at].astype("i4"), "befores": link[:-1], "afters": link[1:]}
+        yield pa.record_batch([batch.column("doc_id"), batch.column("version"),
+                               *[pa.ListArray.from_arrays(cuts, pa.array(c)) for c in columns.values()]],
+                              ["doc_id", "version", *columns])
+
+
+def _places(lists: pa.ListArray) -> np.ndarray:
+    """The characters in the lists, each with the number of its row in the upper 32 bits."""
+    owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+    return owner << 32 | lists.flatten().to_numpy()
+
+
+def _near_batches(batches: Iterator[pa.RecordBatch], least: int, sure: int) -> Iterator[pa.RecordBatch]:
+    """The runs of words at ``later``, as cuts, and those that begin up to ``sure - least`` words before or after the other places."""
+    for batch in sliced(batches, 100):
+        hashes, text, start, stop = word_runs(batch.column("text").to_pylist(), least)
+        change = np.zeros(len(hashes) + 1, "i8")
+        key = text << 32 | start
+        for column, low, high in (("left", least - sure, 0), ("right", 1, sure - least + 1)):
+            places = _places(batch.column(column))
+            at, owner = np.searchsorted(key, places), places >> 32
+            firsts, lasts = np.searchsorted(text, owner), np.searchsorted(text, owner, side="right")
+            np.add.at(change, np.clip(at + low, firsts, lasts), 1)
+            np.add.at(change, np.clip(at + high, firsts, lasts), -1)
+        near = np.flatnonzero(np.cumsum(change)[:-1] > 0)
+        later = np.searchsorted(key, np.sort(_places(batch.column("later"))))
+        listed = lambda at, values: pa.ListArray.from_arrays(
+            pa.array(np.searchsorted(text[at], np.arange(batch.num_rows + 1)).astype("i4")), pa.array(values[at]))
+        start, stop = start.astype("i4"), stop.astype("i4")
+        yield pa.record_batch([batch.column("doc_id"), batch.column("version"), listed(near, hashes.view("i8")), listed(near, start),
+                               listed(near, stop), listed(later, start), listed(later, stop)],
+                              ["doc_id", "version", "grams", "starts", "stops", "cut_starts", "cut_stops"])
+
+
+def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's overlapping and touching cuts as one."""
+    for batch in sliced(batches, 1000):
+        start, stop = _places(batch.column("starts")), _places(batch.column("stops"))
+        order = np.argsort(start, kind="stable")
+        start, reach = start[order], np.maximum.accumulate(stop[order])
+        new = np.flatnonzero(np.r_[True, start[1:] > reach[:-1]][:len(start)])
+        first, last = start[new], reach[np.r_[new[1:], len(start)][:len(new)] - 1]
+        bounds = np.searchsorted(first >> 32, np.arange(batch.num_rows + 1)).astype("i4")
+        merged = pa.StructArray.from_arrays([pa.array((x & 0xFFFFFFFF).astype("i4")) for x in (first, last)], ["start", "stop"])
+        yield pa.record_batch([batch.column("doc_id"), batch.column("version"), pa.ListArray.from_arrays(pa.array(bounds), merged)],
+                              ["doc_id", "version", "cuts"])
 
 
 def repeated_runs(docs: DataFrame, least: int = 25, sure: int = 40) -> DataFrame:
-    """Where ``docs`` (doc_id, version, text) repeat lines of an earlier place.
-
-    Returns (doc_id, version, start, stop), in characters, overlaps included.
-    Earlier is the place with the smaller doc_id, version and position, so the
-    first occurrence of every line stays. Runs have at least ``least`` words;
-    none of ``sure`` words or more is missed, but their part that another
-    document than the first holder of its fingerprint shares may be left at the
-    ends. A fingerprint is compared with its first place only, so a passage
-    that very many documents share costs one comparison for each.
+    """Where ``docs`` (doc_id, version, text) repeat words of an earlier place.
+
+    Returns (doc_id, version, cuts), the cuts as sorted (start, stop) in
+    characters. Earlier is the place with the smaller doc_id, version and
+    position, so the first occurrence of every passage stays. A cut has at least
+    ``least`` words, and every repeated run of ``sure`` words or more is cut
+    from its first to its last word, whichever earlier documents hold its parts.
+
+    Equal runs of ``sure`` words share a fingerprint, a run of ``least`` words.
+    Fingerprints that follow each other overlap, so that they cover a repeated
+    passage up to its ends. Where the text beside a fingerprint differs between
+    its places, all runs of ``least`` words close to it are looked up too, which
+    finds the ends to the word. No two documents are compared, so the work grows
+    with the places, however many share a passage.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    lines = materialise(docs.select("doc_id", "version", "text").mapInArrow(
+    key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version long"
+    place = F.struct("doc_id", "version", "start")
+    lists = ["grams", "starts", "befores", "afters"]
+    chosen = materialise(docs.select("doc_id", "version", "text").mapInArrow(
         partial(_winnow_batches, least=least, sure=sure),
-        f"doc_id {kind}, version long, lines binary, words binary, chars binary, grams array<long>, places array<int>"))
-    prints = (lines.select("doc_id", "version", F.explode(F.arrays_zip("grams", "places")).alias("print"))
-              .select(F.col("print.grams").alias("gram"), "doc_id", "version", F.col("print.places").alias("place")))
-    first = materialise(prints.groupBy("gram").agg(F.min(F.struct("doc_id", "version", "place")).alias("first"), F.count("*").alias("n"))
-                        .where("n > 1").select("gram", "first"))
-    laid = (prints.join(first, "gram").where("struct(doc_id, version, place) != first")
-            .select("doc_id", "version", F.col("first.doc_id").alias("first_doc"),
-                    F.col("first.version").alias("first_version"), (F.col("place") - F.col("first.place")).alias("shift"))
-            .where("shift > 0 or doc_id != first_doc or version != first_version")
-            .groupBy("doc_id", "version", "first_doc", "first_version").agg(F.collect_set("shift").alias("shifts")))
-    earlier = lines.select(F.col("doc_id").alias("first_doc"), F.col("version").alias("first_version"),
-                           F.col("lines").alias("earlier"))
-    both = (laid.join(earlier, ["first_doc", "first_version"])
-            .join(lines.select("doc_id", "version", "lines", "words", "chars"), ["doc_id", "version"]))
-    return both.select("doc_id", "version", "lines", "words", "chars", "earlier", "shifts").mapInArrow(
-        partial(_extend_batches, least=least), f"doc_id {kind}, version long, start int, stop int")
+        f"{key}, grams array<long>, starts array<int>, befores array<int>, afters array<int>"))
+    prints = _exploded(chosen, lists)
+    differs = lambda c: (F.min(c) != F.max(c)) | (F.min(c) == 0)
+    shared = (prints.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("n"),
+                                         differs("before").alias("left"), differs("after").alias("right"))
+              .where("n > 1").drop("n"))
+    starts_where = lambda c: F.collect_list(F.when(c, F.col("start")))
+    known = (prints.select("doc_id", "version", "gram", "start").join(shared, "gram")
+             .select("doc_id", "version", "start", (place != F.col("first")).alias("later"), "left", "right")
+             .groupBy("doc_id", "version").agg(*[starts_where(F.col(c)).alias(c) for c in ("later", "left", "right")]))
+    near = materialise(docs.select("doc_id", "version", "text").join(known, ["doc_id", "version"]).mapInArrow(
+        partial(_near_batches, least=least, sure=sure),
+        f"{key}, grams array<long>, starts array<int>, stops array<int>, cut_starts array<int>, cut_stops array<int>"))
+    runs = _exploded(near, ["grams", "starts", "stops"])
+    first = runs.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = (runs.join(first, "gram").where(place != F.col("first")).groupBy("doc_id", "version")
+             .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
+    cuts = near.where("size(cut_starts) > 0").select("doc_id", "version", "cut_starts", "cut_stops").union(later)
+    return (cuts.toDF("doc_id", "version", "starts", "stops").groupBy("doc_id", "version")
+            .agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "stops")])
+            .mapInArrow(_merge_batches, f"{key}, cuts array<struct<start: int, stop: int>>"))
+
+
+def _exploded(rows: DataFrame, lists: list[str]) -> DataFrame:
+    """A row for each place in the parallel ``lists``, whose names lose their plural s."""
+    return (rows.select("doc_id", "version", F.explode(F.arrays_zip(*lists)).alias("run"))
+            .select("doc_id", "version", *[F.col(f"run.{c}").alias(c[:-1]) for c in lists]))
 
 
 def _without(text: Column, cuts: Column) -> Column:
-    """``text`` without the characters of the sorted ``cuts``, which may overlap."""
+    """``text`` without the characters of the sorted ``cuts``."""
     kept = F.aggregate(
         cuts, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
         lambda done, cut: F.struct(
@@ -141,21 +207,19 @@ def _without(text: Column, cuts: Column) -> Column:
 
 
 def drop_repeated_lines(docs: DataFrame, least: int = 25, sure: int = 40) -> DataFrame:
-    """``docs`` with every later copy of a repeated run of lines deleted from ``text``.
+    """``docs`` with every later copy of a repeated run of words deleted from ``text``.
 
     All rows and other columns stay; a text that only repeats others becomes
     empty. See ``repeated_runs`` for what counts as repeated. Rows without
     doc_id or text stay as they are, and rows that repeat both doc_id and text
     count as one document.
     """
-    version = F.xxhash64("text")
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    version = F.lit(0).cast("long") if repeated.isEmpty() else F.xxhash64("text")
     texts = (docs.where("doc_id is not null and text is not null")
              .select("doc_id", version.alias("version"), "text"))
     distinct = texts.where("text != ''")
-    cuts = (repeated_runs(distinct, least, sure).groupBy("doc_id", "version")
-            .agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("cuts"))
-            .select(F.col("doc_id").alias("_cut_doc"), F.col("version").alias("_cut_version"), "cuts")
-            .withColumnRenamed("cuts", "_cuts"))
+    cuts = repeated_runs(distinct, least, sure).toDF("_cut_doc", "_cut_version", "_cuts")
     joined = docs.join(cuts, (F.col("doc_id") == F.col("_cut_doc")) & (version == F.col("_cut_version")), "left")
     text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_cuts")))
     return joined.withColumn("text", text).select(*docs.columns)

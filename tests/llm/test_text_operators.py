@@ -98,6 +98,16 @@ def test_line_dedup_deletes_later_copies(spark):
     assert line_dedup.drop_repeated_lines(documents(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("gap, letters", [(" ", "abcdefgh"), ("", "天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏")])
+def test_passages_without_sentence_ends(spark, gap, letters):
+    rng = random.Random(9)
+    text = lambda n: [words(rng, 1, letters) if gap else rng.choice(letters) for _ in range(n)]
+    passage = text(50)
+    texts = [gap.join([*text(30), *passage, *text(30)]), gap.join([*(head := text(33)), *passage, *(end := text(21))])]
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: gap.join([*head, *end])}
+
+
 def test_url_rules_then_classifier(spark):
     urls = [None, "no scheme", "http://WWW.Casino-Bets.example/x?y#z", "https://a.rule.example/keep/1", "https://rule.example/other",
             "http://notrule.example/keep/", "http://library.example/en/1"]
