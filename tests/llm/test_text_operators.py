@@ -108,6 +108,19 @@ def test_passages_without_sentence_ends(spark, gap, letters):
     assert found == {0: texts[0], 1: gap.join([*head, *end])}
 
 
+def test_passages_around_a_common_text(spark):
+    rng = random.Random(10)
+    common, before, after = words(rng, 45), words(rng, 20), words(rng, 20)
+    shared = f" {before} {common} {after} "
+    heads = [words(rng, 30) for _ in range(9)]
+    texts = [f"{heads[0]} {common} {words(rng, 30)}", *[f"{h}{shared}{h[::-1]}" for h in heads[1:3]],
+             *[f"{h} {words(rng, 20)} {common} {words(rng, 20)}" for h in heads[3:]]]
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert found[0] == texts[0] and found[1] == texts[1].replace(f"{common} ", "")
+    assert found[2] == f"{heads[2]} {heads[2][::-1]}"
+    assert all(found[k] == texts[k].replace(f"{common} ", "") for k in range(3, 9))
+
+
 def test_url_rules_then_classifier(spark):
     urls = [None, "no scheme", "http://WWW.Casino-Bets.example/x?y#z", "https://a.rule.example/keep/1", "https://rule.example/other",
             "http://notrule.example/keep/", "http://library.example/en/1"]
