@@ -11,6 +11,7 @@ import pytest
 
 from shelfscan.llm import fingerprint, html_text, language, line_dedup, packing, quality, sentence_bpe, simhash, url_filter
 from shelfscan.llm.components import connected_components, local_roots
+from shelfscan.llm.html_blocks import html_blocks
 from shelfscan.llm.queries import vocabulary
 
 ODD = [None, "", " ", "\n\n", "a", "Hello, world! It's  fine.\n", "x" * 3000, "Σίσυφος ΟΔΟΣ İstanbul", "漢字 🙂 it's 12³",
@@ -36,6 +37,12 @@ def test_main_text_of_pages(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_formulas_stay_in_their_paragraph():
+    formula = ('<math><semantics><mrow><mi>a</mi><mo>=</mo><msup><mi>b</mi><mn>2</mn></msup></mrow>'
+               '<annotation encoding="tex">a=b^2</annotation></semantics></math>')
+    assert [b.text for b in html_blocks(f"<p>So {formula} holds.</p>")] == ["So a=b2 holds."]
+
+
 def test_labeller_on_unseen_layouts():
     right = total = 0
     for blocks, marks in html_text.labelled_pages(100, seed=5):
