@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.llm.common import bounded_sample, sliced
+from shelfscan.llm.common import sliced
 
 DIMENSIONS = 1024
 NGRAM = 3
@@ -90,13 +90,17 @@ def _bundle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                           ["lang", "profile"])
 
 
-def learn_prototypes(labelled: DataFrame, most: int = 20_000) -> dict[str, np.ndarray]:
+def learn_prototypes(labelled: DataFrame, most: int = 5_000) -> dict[str, np.ndarray]:
     """Each language's prototype: the bundle of the profiles of its labelled texts.
 
     ``labelled`` has doc_id, text and lang; rows with a null are left out. About
-    ``most`` rows are used, chosen by a hash of doc_id.
+    ``most`` rows of each language are used, chosen by a hash of doc_id, and all rows of a rarer one.
     """
-    rows = bounded_sample(labelled.where("text is not null and lang is not null"), "doc_id", most)
+    rows = labelled.where("text is not null and lang is not null")
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if large := {lang: most / n for lang, n in counts.items() if n > most}:
+        share = F.coalesce(F.create_map(*[F.lit(x) for pair in large.items() for x in pair])[F.col("lang")], F.lit(2.0))
+        rows = rows.where(F.xxhash64("doc_id", F.lit("sample")) / 2.0**64 + 0.5 < share)
     sums = (rows.select("text", "lang").mapInArrow(_bundle_batches, "lang string, profile array<double>")
             .select("lang", F.posexplode("profile")).groupBy("lang", "pos").agg(F.sum("col").alias("value")).collect())
     prototypes: dict[str, np.ndarray] = {}

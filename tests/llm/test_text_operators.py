@@ -207,6 +207,13 @@ def test_languages_on_held_out_texts(spark):
     assert all((found[k].lang_pred, found[k].score) == ("und", 0.0) for k in (80, 81, 82))
 
 
+def test_rare_languages_are_learnt_from_large_tables(spark):
+    rng = random.Random(11)
+    rows = [(k, words(rng, 10), "aa") for k in range(400)] + [(k, words(rng, 10, "xyzw"), f"rare{k}") for k in range(400, 405)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(language.learn_prototypes(labelled, most=10)) == {"aa", *[f"rare{k}" for k in range(400, 405)]}
+
+
 def test_vocabulary_folder_is_a_parameter(tmp_path):
     (tmp_path / "own.txt").write_bytes(b"x")
     assert vocabulary("own.txt", str(tmp_path)) == b"x" and os.environ["TOKENIZER_DIR"]
