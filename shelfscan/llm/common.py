@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscan.session import fresh_dir
+
 
 def sliced(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``, to bound a task's memory."""
@@ -52,3 +54,10 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     if n <= most:
         return rows
     return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * most / n))
+
+
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written as Parquet to a new folder of the shared work folder and read from there."""
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

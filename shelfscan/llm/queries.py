@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.llm import (embedding_dedup, fingerprint, html_text, language, line_dedup, packing, quality, sentence_bpe,
-                           simhash, url_filter)
+from shelfscan.llm import (embedding_dedup, fingerprint, html_text, language, license_scan, line_dedup, packing, quality,
+                           sentence_bpe, simhash, url_filter)
 
 #: Quality scores from here on count as good.
 QUALITY_LIMIT = 0.3
@@ -96,3 +96,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     prototypes = language.learn_prototypes(docs.where(~held_out))
     found = language.identify_languages(docs, prototypes)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licences: those named by a phrase that always counts, and those of the signature rules."""
+    found = license_scan.scan_licenses(_table(spark, folder, "documents"))
+    named, starts = F.array_distinct("phrases.label"), F.col("phrases.start")
+    both = F.array_union(named, F.col("licenses.label"))
+    certainty = F.array_max(F.concat(F.transform("phrases", lambda _: F.lit(min(license_scan.CERTAINTY.values()))),
+                                     F.col("licenses.certainty")))
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        F.array_join(F.array_sort(named), ",").alias("base_labels"),
+                        F.array_join(F.array_sort(both), ",").alias("labels"), F.coalesce(certainty, F.lit(0.0)).alias("score"))
