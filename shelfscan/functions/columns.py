@@ -75,14 +75,20 @@ def require_iso(c: Column | str, name: str) -> Column:
 
 
 def to_int_or_zero(c: Column | str) -> Column:
-    """Integer attribute text: NULL stays NULL, blank reads as 0, an integer is
-    cast to bigint, anything else is NULL (callers decide whether to fail)."""
+    """Integer attribute text: NULL stays NULL, empty text reads as 0, an integer is
+    cast to bigint, anything else, blanks too, is NULL (callers decide whether to fail)."""
     col = _col(c)
     return (F.when(col.isNull(), F.lit(None).cast("bigint"))
-            .when(F.trim(col) == F.lit(""), F.lit(0).cast("bigint"))
+            .when(col == F.lit(""), F.lit(0).cast("bigint"))
             .when(col.rlike(SIGNED_INTEGER), F.trim(col).try_cast("bigint")))
 
 
+def whole_second(c: Column | str) -> Column:
+    """A timestamp without its fraction of a second."""
+    col = _col(c)
+    return col - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.extract(F.lit("SECOND"), col) % 1)
+
+
 def shift_time(c: Column | str, days: int = 0, seconds: int = 0) -> Column:
     """Add whole days and seconds keeping the time of day."""
     return _col(c) + F.make_dt_interval(F.lit(days), F.lit(0), F.lit(0), F.lit(seconds))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscan.operators.relational import materialize_small
 from shelfscan.plans import activity, calendar, checks, config, feeds, reporting, status
 from shelfscan.plans.batch import (ScanWarehouse, monthly_run_dates, run_backfill, run_nightly_batch,
-                                   run_retail_load, run_status_refresh, run_submitter_load)
+                                   run_retail_load, run_retail_restatement, run_status_refresh,
+                                   run_submitter_load)
 from shelfscan.session import fresh_dir
 from shelfscan.sources.tables import Tables
 
@@ -149,6 +150,13 @@ def retail_reporting_load(spark, base):
     return wh.retail_reporting.appended()
 
 
+def retail_reporting_restatement(spark, base):
+    """The whole retail target after one restatement."""
+    wh = _warehouse(spark, base, "retail-restatement")
+    run_retail_restatement(wh, RUN_TIME, RUN_USER, "restatement")
+    return wh.retail_reporting.read()
+
+
 def retail_load_rerun(spark, base):
     t = _t(spark, base)
     cfg = _config(t)
@@ -285,6 +293,12 @@ def optin_without_submissions(spark, base):
                                             _t(spark, base).retail_reporting)
 
 
+def status_history_consolidation(spark, base):
+    """The status history as one timeline per store and category, written to its own table."""
+    t = _t(spark, base)
+    return _stored(status.consolidated_status(t.store_attribute, t.type_code), "status_timeline")
+
+
 # --- checks and activity ----------------------------------------------------
 
 def retail_reporting_duplicates(spark, base):

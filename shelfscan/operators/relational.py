@@ -31,11 +31,6 @@ def filter_codes(df: DataFrame, column: str, codes: Iterable[str]) -> DataFrame:
     return df.where(norm_code(column).isin(wanted))
 
 
-def require_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop rows with a NULL in any key column."""
-    return df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns]))
-
-
 def changed_rows(df: DataFrame, new: str, old: str) -> DataFrame:
     """Rows whose new value differs from the old; a NULL old value counts as
     empty text and a NULL new value never counts as a change."""
@@ -194,6 +189,20 @@ def attach_context(df: DataFrame, contexts: Sequence, columns: Sequence[str]) ->
     return df.select("*", F.inline(F.array(*rows)))
 
 
+def same_values(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Join condition: equal in all ``keys``, where NULLs are equal too."""
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def repeat_rows(df: DataFrame, times: str, at_once: int = 4096) -> DataFrame:
+    """Each row as often as its column ``times`` says, which is dropped. Repeated in two
+    steps, so that no row ever carries more than a few thousand copies of itself."""
+    rounds = df.where(F.col(times) > 0).withColumn(
+        "__round", F.explode(F.sequence(F.lit(0), F.expr(f"({times} - 1) div {at_once}"))))
+    copies = F.least(F.lit(at_once), F.col(times) - F.col("__round") * at_once).cast("int")
+    return rounds.withColumn("__copy", F.explode(F.sequence(F.lit(1), copies))).drop("__round", "__copy", times)
+
+
 def materialize_small(df: DataFrame) -> DataFrame:
     """Compute a table that one configuration document bounds once, and keep it
     as a local relation that later joins use without recomputing it."""

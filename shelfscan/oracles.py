@@ -49,9 +49,9 @@ cfg_text AS (
 CONFIG_CTE = _config_ctes("active AND name = 'SCAN-UNMATCHED-MATERIALID'") + """,
 config AS (
   SELECT t.node_index, t.code,
-         CASE WHEN t.own_text IS NULL THEN NULL WHEN trim(t.own_text) = '' THEN 0
+         CASE WHEN t.own_text IS NULL THEN NULL WHEN t.own_text = '' THEN 0
               ELSE CAST(trim(t.own_text) AS BIGINT) END AS own_material_id,
-         CASE WHEN t.other_text IS NULL THEN NULL WHEN trim(t.other_text) = '' THEN 0
+         CASE WHEN t.other_text IS NULL THEN NULL WHEN t.other_text = '' THEN 0
               ELSE CAST(trim(t.other_text) AS BIGINT) END AS other_material_id,
          CASE WHEN trim(t.cutoff_text) <> '' THEN TRY_CAST(trim(t.cutoff_text) AS TIMESTAMP) END AS cutoff,
          c.company_id AS category_id, t.cutoff_text

@@ -14,11 +14,11 @@ import traceback
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from shelfscan.operators.relational import materialize_small
 from shelfscan.params import to_run_date, to_timestamp
-from shelfscan.plans import config, reporting, status
+from shelfscan.plans import config, reporting, restatement, status
 from shelfscan.schemas import ERROR_LOG, TABLES
 from shelfscan.sources.sinks import AppendableTable, ConcurrentCommit, FileMarks, HistoryStore
 from shelfscan.sources.tables import Tables, table_path
@@ -77,6 +77,18 @@ def run_retail_load(wh: ScanWarehouse, run_time, user: str, run_id: str,
     return wh.retail_reporting.append(rows, run_id, before_commit=before_commit)
 
 
+def run_retail_restatement(wh: ScanWarehouse, run_time, user: str, run_id: str) -> dict:
+    """Bring the whole retail target in line with today's feeds, products and settings, in
+    one write; counts of the rows withdrawn and added. Later loads go on from the result."""
+    t = wh.tables()
+    cfg = materialize_small(config.placeholder_config(t.system_setting, t.company_object))
+    expected = restatement.expected_rows(t.scan_matched, t.scan_unmatched, t.sku_detail, cfg)
+    sent = restatement.submissions(t.scan_matched, t.scan_unmatched)
+    return wh.retail_reporting.restate(
+        lambda target: restatement.restated_retail(target, expected, sent, to_timestamp(run_time), user), run_id,
+        count={change: F.col("change") == change for change in ("withdrawn", "added")})
+
+
 def log_error(spark: SparkSession, path: str, interface: str, procedure: str, message: str,
               user: str, at) -> None:
     """Append one error-log row."""

@@ -81,8 +81,8 @@ def _active_config_nodes(settings: DataFrame, name: str) -> DataFrame:
 
 
 def _material_id(text: str, setting_id: Column, attribute: str) -> Column:
-    """Integer placeholder id; missing -> NULL, blank -> 0, anything else
-    that is not an integer fails the job naming the setting."""
+    """Integer placeholder id; missing -> NULL, empty -> 0, anything else
+    that is not an integer (blanks too) fails the job naming the setting."""
     value = to_int_or_zero(text)
     bad = F.col(text).isNotNull() & value.isNull()
     return F.when(bad, F.raise_error(F.concat(

@@ -34,6 +34,7 @@ from shelfscan.operators.relational import (
     filter_codes,
 )
 from shelfscan.operators.temporal import as_of_join, period_join, scd2_apply, valid_at
+from shelfscan.operators.timeline import consolidate_versions
 from shelfscan.params import to_run_date
 from shelfscan.plans.calendar import cycle_contexts, periods_of_type
 from shelfscan.schemas import STORE_ATTRIBUTE_COLUMNS
@@ -326,6 +327,15 @@ def optin_without_submissions(optins: DataFrame, first: DataFrame, retail: DataF
                       F.coalesce(F.col("__any"), F.lit(False)).alias("any_loaded"))
 
 
+def consolidated_status(history: DataFrame, types: DataFrame) -> DataFrame:
+    """The scan status of each store and category as one timeline: where versions
+    overlap, the latest decision holds (see ``consolidate_versions``)."""
+    a = type_ids(types, "ATTRIBUTE", SCAN_STATUS_ATTRIBUTE)
+    h = active_rows(history).join(a, F.col("attribute_type_id") == a["type_id"], "left_semi")
+    rows = consolidate_versions(h, ["store_id", "category_id"], "attribute_value")
+    return rows.withColumnRenamed("attribute_value", "status")
+
+
 def store_status_timeline(history: DataFrame, types: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each store's scan status per category on every sales-cycle month start:
     the versions valid at that instant (overlapping versions give several rows).

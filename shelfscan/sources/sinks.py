@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,30 +47,40 @@ class FileMarks:
             stream.close()
 
     def write(self, key: str, payload: dict) -> None:
-        out = self._fs.create(self._p(key), True)
+        self._write(self._p(key), payload)
+
+    def _write(self, path, payload: dict) -> None:
+        out = self._fs.create(path, True)
         try:
             out.write(bytearray(json.dumps(payload, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
 
     def create_new(self, key: str, payload: dict) -> bool:
-        """Create a marker only if absent; False when it already exists."""
-        try:
-            out = self._fs.create(self._p(key), False)
-        except Exception:
-            if self.exists(key):
-                return False
-            raise
+        """Create a marker only if absent; False when it already exists.
+
+        The marker is written in full under a name of its own and then published
+        in one step that fails where the key is taken: a hard link on local disks, a
+        rename elsewhere (HDFS renames never overwrite). So of several writers one
+        succeeds, and readers never see half a marker."""
+        draft = self._p(f"_{key}.{uuid.uuid4().hex}")
+        self._write(draft, payload)
+        real = self._fs.resolvePath(draft).toUri()
         try:
-            out.write(bytearray(json.dumps(payload, sort_keys=True).encode("utf-8")))
+            if real.getScheme() == "file":
+                os.link(real.getPath(), os.path.join(os.path.dirname(real.getPath()), key))
+                return True
+            return bool(self._fs.rename(draft, self._p(key)))
+        except FileExistsError:
+            return False
         finally:
-            out.close()
-        return True
+            self._fs.delete(draft, False)
 
     def keys(self) -> list[str]:
         if not self._fs.exists(self._Path(self.root)):
             return []
-        return sorted(s.getPath().getName() for s in self._fs.listStatus(self._Path(self.root)))
+        names = (s.getPath().getName() for s in self._fs.listStatus(self._Path(self.root)))
+        return sorted(n for n in names if not n.startswith("_"))
 
 
 class ConcurrentCommit(RuntimeError):
@@ -76,7 +88,10 @@ class ConcurrentCommit(RuntimeError):
 
 
 class AppendableTable:
-    """A base table plus committed run folders, read and appended as one table."""
+    """A base table plus committed run folders, read and appended as one table.
+
+    A restatement writes the whole table anew; it takes the place of the base
+    table and of the runs it was made from."""
 
     def __init__(self, spark: SparkSession, schema: StructType, root: str,
                  base_path: str | None = None):
@@ -85,6 +100,7 @@ class AppendableTable:
         self.root = root.rstrip("/")
         self.base_path = base_path
         self.marks = FileMarks(spark, f"{self.root}/_committed")
+        self.restatements = FileMarks(spark, f"{self.root}/_restated")
 
     def run_path(self, run_id: str) -> str:
         return f"{self.root}/run={run_id}"
@@ -94,15 +110,40 @@ class AppendableTable:
 
     def read(self) -> DataFrame:
         """The table: base rows plus every committed run, never a partial one."""
-        paths = [self.run_path(r) for r in self.committed_runs()]
-        if self.base_path:
-            paths.insert(0, self.base_path)
+        return self._read(self.committed_runs(), self.restatements.keys())
+
+    def _read(self, runs: list[str], restated: list[str]) -> DataFrame:
+        base, within = self.base_path, set()
+        if restated:
+            last = self.restatements.read(restated[-1])
+            base, within = self.run_path(last["run"]), set(last["within"])
+        paths = [base] * bool(base) + [self.run_path(r) for r in runs if r not in within]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def read_run(self, run_id: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.run_path(run_id))
+    def restate(self, change: Callable[[DataFrame], DataFrame], run_id: str,
+                count: Mapping[str, Column]) -> dict:
+        """Replace the table by ``change`` of it in one write; returns how many of the
+        written rows meet each condition of ``count``.
+
+        Runs committed in the meantime stay, as they are no part of what was
+        changed; another restatement in the meantime raises ``ConcurrentCommit``.
+        A run that is already committed is not repeated."""
+        restated, runs = self.restatements.keys(), self.committed_runs()
+        for key in restated:
+            done = self.restatements.read(key)
+            if done["run"] == run_id:
+                return done["counts"]
+        obs = Observation(f"restate_{uuid.uuid4().hex}")
+        rows = change(self._read(runs, restated)).observe(
+            obs, *[F.count(F.when(c, F.lit(1))).alias(name) for name, c in count.items()])
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self.run_path(run_id))
+        counts = {k: int(v) for k, v in obs.get.items()}
+        mark = {"run": run_id, "within": runs, "counts": counts}
+        if not self.restatements.create_new(f"{len(restated):08d}", mark):
+            raise ConcurrentCommit(run_id)
+        return counts
 
     def appended(self) -> DataFrame:
         """Only the rows appended by committed runs."""

@@ -3,6 +3,7 @@ error log, backfill resume, concurrent refreshes and the streaming loads."""
 
 import datetime as dt
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,10 +87,16 @@ def test_backfill_resumes_without_repeating_dates(spark):
 
 
 def test_concurrent_refreshes_both_apply(spark):
-    out = jobs.status_refresh_concurrent_runs(spark, data_dir("sf0.001"))
-    assert out.select("row_id").distinct().count() == out.count()
-    base = spark.read.parquet(data_dir("sf0.001") + "/store_attribute.parquet").count()
-    assert out.count() > base
+    dates = {f"refresh-{d:%Y%m%d}": d for d in (jobs.RUN_DATE, jobs.SECOND_RUN_DATE)}
+    wh = warehouse(spark)
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda run: batch.run_status_refresh(wh, dates[run], USER, run), dates))
+    order = wh.store_attribute.versions()
+    assert sorted(order) == sorted(dates)
+    one_by_one = warehouse(spark)
+    for run in order:
+        batch.run_status_refresh(one_by_one, dates[run], USER, run)
+    assert rows(wh.store_attribute.read()) == rows(one_by_one.store_attribute.read())
 
 
 @pytest.mark.parametrize("stream,batch_job", [
