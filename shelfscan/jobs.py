@@ -11,11 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscan.operators.relational import materialize_small
-from shelfscan.plans import activity, calendar, checks, config, feeds, reporting, status
+from shelfscan.plans import activity, calendar, checks, config, feeds, optin, reporting, status
 from shelfscan.plans.batch import (ScanWarehouse, monthly_run_dates, run_backfill, run_nightly_batch,
                                    run_retail_load, run_retail_restatement, run_status_refresh,
                                    run_submitter_load)
-from shelfscan.session import fresh_dir
+from shelfscan.session import fresh_dir, materialise
 from shelfscan.sources.tables import Tables
 
 # Default run parameters of the reports.
@@ -299,6 +299,27 @@ def status_history_consolidation(spark, base):
     return _stored(status.consolidated_status(t.store_attribute, t.type_code), "status_timeline")
 
 
+def category_optin_coverage(spark, base):
+    """Incentive uptake on the first day of every sales-cycle month."""
+    t = _t(spark, base)
+    scope = _scope(t)
+    first = materialise(status.first_submissions(scope, t.retail_reporting))
+    return optin.category_optin_coverage(optin.cycle_starts(t.fiscal_calendar, t.type_code), scope, first,
+                                         t.initiative, t.type_code, t.store_enrolment)
+
+
+def optin_cycle_compliance(spark, base):
+    t = _t(spark, base)
+    return optin.optin_cycle_compliance(RUN_DATE, _scope(t), t.initiative, t.type_code, t.store_enrolment,
+                                        t.fiscal_calendar, t.retail_reporting)
+
+
+def stale_statuses(spark, base):
+    t, run = _t(spark, base), _status_run(spark, base)
+    return status.stale_statuses(status.store_status_as_of(t.store_attribute, t.type_code, RUN_DATE), run.status(),
+                                 run.scope, run.first())
+
+
 # --- checks and activity ----------------------------------------------------
 
 def retail_reporting_duplicates(spark, base):
@@ -396,6 +417,11 @@ def submitter_feed_latency(spark, base):
                                            t.type_code, LATE_DAYS)
 
 
+def placeholder_share_by_submitter(spark, base):
+    t = _t(spark, base)
+    return activity.placeholder_share_by_submitter(t.scan_matched, t.scan_unmatched, _config(t))
+
+
 def nightly_scan_batch(spark, base):
     """Submitter load, retail load and status refresh, each written; the new status history."""
     wh = _warehouse(spark, base, "nightly")

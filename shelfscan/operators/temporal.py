@@ -22,6 +22,13 @@ def valid_at(df: DataFrame, at, start: str = "valid_from", end: str = "valid_to"
     return df.where(instant.between(F.col(start), F.col(end)))
 
 
+def on_dates(df: DataFrame, dates: Sequence, start: str, end: str, name: str) -> DataFrame:
+    """Each row once per instant of ``dates`` that its closed interval [start, end] holds, with
+    the instant in column ``name``. ``dates`` is a short list, such as the weeks of a calendar."""
+    instants = F.array(*[ntz_lit(d) for d in dates]).cast("array<timestamp_ntz>")
+    return df.withColumn(name, F.explode(F.filter(instants, lambda d: d.between(F.col(start), F.col(end)))))
+
+
 def period_days(periods: DataFrame, start: str = "start_at", end: str = "end_at") -> DataFrame:
     """One row per period and calendar day it touches (column ``__day``).
 

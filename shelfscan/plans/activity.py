@@ -189,3 +189,14 @@ def submitter_feed_latency(matched: DataFrame, unmatched: DataFrame, calendar: D
         F.count(F.when(F.col("lag_days") <= days, F.lit(1))).alias("on_time_weeks"),
         F.count(F.when(F.col("lag_days") > days, F.lit(1))).alias("late_weeks"),
         F.max("lag_days").alias("max_lag_days"))
+
+
+def placeholder_share_by_submitter(matched: DataFrame, unmatched: DataFrame, config: DataFrame) -> DataFrame:
+    """Per submitter and month of the week end: active lines, those that carry a placeholder id of the scan
+    config, and their share. A rising share means that a chain's products are recognised less."""
+    lines = active_rows(matched).unionByName(active_rows(unmatched))
+    ids = config.select(F.explode(F.array("own_material_id", "other_material_id")).alias("material_id")).distinct()
+    lines = lines.join(ids.withColumn("placeholder", F.lit(True)), "material_id", "left")
+    counts = lines.groupBy("submitter", F.trunc(F.to_date("week_end"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count("placeholder").alias("placeholder_lines"))
+    return counts.withColumn("share", F.col("placeholder_lines") / F.col("lines"))

@@ -327,6 +327,20 @@ def optin_without_submissions(optins: DataFrame, first: DataFrame, retail: DataF
                       F.coalesce(F.col("__any"), F.lit(False)).alias("any_loaded"))
 
 
+def stale_statuses(versions: DataFrame, status: DataFrame, scope: DataFrame, first: DataFrame) -> DataFrame:
+    """Versions in force that a refresh leaves as they are, because it finds no status for their store
+    and category, and why: the category is out of scope, the store has no qualifying
+    submission, or no status rule applies."""
+    pair = ["store_id", "category_id"]
+    stale = versions.join(status.where(F.col("status").isNotNull()).select(*pair), pair, "left_anti")
+    inside = scope.select("category_id").distinct().withColumn("in_scope", F.lit(True))
+    began = first.select(*pair).distinct().withColumn("submitted", F.lit(True))
+    judged = stale.join(inside, "category_id", "left").join(began, pair, "left")
+    reason = (F.when(F.col("in_scope").isNull(), "out_of_scope").when(F.col("submitted").isNull(), "no_submission")
+              .otherwise("unclassified"))
+    return judged.select("row_id", *pair, F.col("attribute_value").alias("status"), "valid_from", reason.alias("reason"))
+
+
 def consolidated_status(history: DataFrame, types: DataFrame) -> DataFrame:
     """The scan status of each store and category as one timeline: where versions
     overlap, the latest decision holds (see ``consolidate_versions``)."""
