@@ -8,34 +8,55 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Passages end at line breaks and at sentence ends; together they are the whole text.
 PASSAGE_END = r"(?<=\n)|(?<=[.!?] )"
-#: Counters of 16 bits, four in each 64-bit number; counter k sums bit k of the passages' hashes.
-WORDS_PER_HASH = 16
-COUNTER_BITS = 0x0001000100010001
+#: Counters of 20 bits, three in each 64-bit number, with a spare bit above each that takes what it carries.
+COUNTER, LANE, LANES = 20, 21, 3
+#: The lowest bit of each counter, and all of their bits without the spare ones.
+ONES = sum(1 << LANE * k for k in range(LANES))
+COUNTERS = ONES * (2**COUNTER - 1)
+#: Numbers for the bits of one hash (its highest bit is left out), and hashes a passage.
+WORDS_PER_HASH = 21
 HASHES = 2
 
 
 def _sums(hashes: Column) -> Column:
-    """array<long>: per bit position the number of hashes that have it set, four to a number."""
+    """array<long>: per bit position the number of hashes that have it set, three to a number, each modulo 2**20."""
     start = F.struct(*[F.lit(0).cast("long").alias(f"s{k}") for k in range(WORDS_PER_HASH)])
 
     def add(total: Column, h: Column) -> Column:
-        return F.struct(*[(total[f"s{k}"] + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(COUNTER_BITS))).alias(f"s{k}")
-                          for k in range(WORDS_PER_HASH)])
+        return F.struct(*[(total[f"s{k}"] + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(ONES))).bitwiseAND(F.lit(COUNTERS))
+                          .alias(f"s{k}") for k in range(WORDS_PER_HASH)])
 
     return F.aggregate(hashes, start, add, lambda t: F.array(*[t[f"s{k}"] for k in range(WORDS_PER_HASH)]))
 
 
+def _combined(one: Column, other: Column, sign: int) -> Column:
+    """Both fingerprints added up (``sign`` 1), or ``other`` taken from ``one`` (-1)."""
+    lanes = F.lit(ONES << COUNTER if sign < 0 else 0)  # what a counter borrows
+    sums = F.zip_with(one, other, lambda a, b: (a + lanes + sign * b).bitwiseAND(F.lit(COUNTERS)))
+    return F.concat(F.array(one[0] + sign * other[0]), F.slice(sums, 2, HASHES * WORDS_PER_HASH))
+
+
+def with_passages(fingerprint: Column, added: Column) -> Column:
+    """The fingerprint of a text after passages with the fingerprint ``added`` joined it, in any order."""
+    return _combined(fingerprint, added, 1)
+
+
+def without_passages(fingerprint: Column, removed: Column) -> Column:
+    """The fingerprint of a text after its passages with the fingerprint ``removed`` were deleted."""
+    return _combined(fingerprint, removed, -1)
+
+
 def multiset_fingerprint(text: Column) -> Column:
     """array<long>: number of passages, then the sums of their hash bits.
 
-    The fingerprint of two texts' passages together is the element-wise sum of
-    their fingerprints; taking passages away subtracts theirs. The same passages
-    in another order give the same fingerprint. A null text counts as empty.
+    Passages can be added and taken away by their own fingerprints alone
+    (``with_passages``, ``without_passages``). The same passages in another order
+    give the same fingerprint. A null text counts as empty.
     """
     text = F.coalesce(text, F.lit(""))
     passages = F.filter(F.split(text, PASSAGE_END), lambda p: p != "")
@@ -55,68 +76,17 @@ def likeness(one: Column, other: Column) -> Column:
     ahead = one[0] - other[0]
 
     def squares(total: Column, pair: Column) -> Column:
-        steps = [2 * (F.shiftrightunsigned(pair["a"], s).bitwiseAND(F.lit(0xFFFF))
-                      - F.shiftrightunsigned(pair["b"], s).bitwiseAND(F.lit(0xFFFF))) - ahead
-                 for s in (0, 16, 32, 48)]
+        apart = (pair["a"] + F.lit(ONES << COUNTER) - pair["b"])
+        # Twice the difference less what the longer text is ahead, modulo twice the counter, next to zero.
+        steps = [(2 * F.shiftrightunsigned(apart, LANE * k).bitwiseAND(F.lit(2**COUNTER - 1)) - ahead + 2**COUNTER)
+                 .bitwiseAND(F.lit(2**(COUNTER + 1) - 1)) - 2**COUNTER for k in range(LANES)]
         return total + reduce(lambda x, y: x + y, [(d * d).cast("double") for d in steps])
 
     pairs = F.slice(F.zip_with(one, other, lambda a, b: F.struct(a.alias("a"), b.alias("b"))), 2, HASHES * WORDS_PER_HASH)
-    apart = F.aggregate(pairs, F.lit(0.0), squares) / (4 * HASHES * WORDS_PER_HASH)
+    apart = F.aggregate(pairs, F.lit(0.0), squares) / (LANES * HASHES * WORDS_PER_HASH)
     return F.when(one == other, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), 1 - apart / count)))
 
 
 def fingerprint_text(fingerprint: Column) -> Column:
     """The fingerprint as lower-case hexadecimal digits, 16 for each number."""
     return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 16, "0")), ""))
-
-
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>``: the value of the next document by descending doc_id.
-
-    After the last document comes the first. Documents are dealt to tasks by
-    ranges of doc_id; the first of each range also goes to the range above it,
-    whose last document it follows. Rows without doc_id come last; if no row has
-    one, the last has no next document. Rows that repeat a doc_id follow each
-    other by their values.
-    """
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.agg(F.percentile_approx("doc_id", [k / n for k in range(1, n + 1)], 100 * n)).first()[0]
-    tops = sorted(set(cuts or []))
-    top = F.array(*[F.lit(t).cast("long") for t in tops]).cast("array<long>")
-    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(tops).bit_length()))]) if tops else F.array().cast("array<int>")
-    part = F.aggregate(steps, F.lit(0), lambda low, step: F.when(F.get(top, low + step - 1) < F.col("doc_id"), low + step)
-                       .otherwise(low))
-    last = part == len(tops) - 1
-    own = F.struct(part.alias("part"), F.lit(0).alias("turn"))
-    again = F.struct(F.when(last, 0).otherwise(part + 1).alias("part"), F.when(last, 2).otherwise(1).alias("turn"))
-    dealt = docs.withColumn("place", F.explode(F.when(F.get(top, part) == F.col("doc_id"), F.array(own, again))
-                                               .otherwise(F.array(own))))
-    order = Window.partitionBy("place.part").orderBy("place.turn", F.desc_nulls_last("doc_id"), *columns)
-    return (dealt.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
-            .where("place.turn = 0").drop("place"))
-
-
-def edited_text(text: Column, other: Column) -> Column:
-    """``text`` with its last third, in whole code points, replaced by as many of ``other``'s first (or all)."""
-    n = F.char_length(text)
-    third = F.floor(n / 3).cast("int")
-    return F.concat(F.substr(text, F.lit(1), n - third), F.substr(other, F.lit(1), third))
-
-
-def edit_fingerprints(docs: DataFrame) -> DataFrame:
-    """Fingerprint every whole text and a version whose last third comes from the next document.
-
-    Returns a row per document: doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint (both array<long>), near_edited and near_next: how like
-    the edited text and the next document's text their fingerprints are.
-    """
-    whole = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-             .withColumn("fingerprint", multiset_fingerprint(F.col("text"))))
-    edited = (with_next(whole, ["text", "fingerprint"])
-              .withColumn("edited", edited_text(F.col("text"), F.coalesce("next_text", F.lit(""))))
-              .withColumn("edited_fingerprint", multiset_fingerprint(F.col("edited"))))
-    return edited.select(
-        "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        F.coalesce(likeness(F.col("fingerprint"), F.col("next_fingerprint")), F.lit(0.0)).alias("near_next"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.llm import (embedding_dedup, fingerprint, html_text, language, license_scan, line_dedup, packing, quality,
+from shelfscan.llm import (embedding_dedup, html_text, language, license_scan, line_dedup, packing, quality,
                            sentence_bpe, simhash, url_filter)
 
 #: Quality scores from here on count as good.
@@ -69,12 +69,6 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES, classifier)
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's fingerprint beside those of an edited version and the next document."""
-    found = fingerprint.edit_fingerprints(_table(spark, folder, "documents"))
-    return found.withColumns({c: fingerprint.fingerprint_text(F.col(c)) for c in ("fingerprint", "edited_fingerprint")})
-
-
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by SimHash of four-word shingles, up to four bits apart."""
     groups = simhash.simhash_groups(_table(spark, folder, "documents"), shingle=4, radius=4)

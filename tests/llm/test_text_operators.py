@@ -1,13 +1,15 @@
 """Corpus operators against brute-force versions, exact round trips and held-out rows. All texts are made up."""
 
-import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from shelfscan.llm import fingerprint, html_text, language, line_dedup, packing, quality, sentence_bpe, simhash, url_filter
 from shelfscan.llm.components import connected_components, local_roots
@@ -141,19 +143,37 @@ def test_url_rules_then_classifier(spark):
     assert found[5][2] is None and found[6][3] == "allow"
 
 
-def test_fingerprints_follow_the_passages(spark):
+def plain_fingerprint(text):
+    """Number of passages, then how many of their hashes have each bit, three counts of 20 bits to a number."""
+    passages = [p for p in re.split(r"(?<=\n)|(?<=[.!?] )", text or "") if p]
+    first = np.array([xxhash.xxh64_intdigest(p, seed=42) for p in passages], "u8")
+    second = np.array([xxhash.xxh64_intdigest(h.tobytes(), seed=42) for h in first], "u8")
+    counts = [[int((h >> np.uint64(k) & np.uint64(1)).sum()) % 2**20 for k in range(63)] for h in (first, second)]
+    return [len(passages), *[c[k] + (c[k + 21] << 21) + (c[k + 42] << 42) for c in counts for k in range(21)]]
+
+
+def test_fingerprints_equal_a_plain_version(spark):
     rng = random.Random(4)
-    texts = [". ".join(words(rng, 6) for _ in range(rng.randint(1, 12))) for _ in range(60)] + ["", None, "é🙂漢", "A b. C d. ", "C d. A b. "]
-    rows = {r.doc_id: r for r in fingerprint.edit_fingerprints(documents(spark, texts)).collect()}
-    for k, text in enumerate(texts):
-        text, other = text or "", texts[k - 1] or ""
-        third = len(text) // 3
-        edited = text[:len(text) - third] + other[:third]
-        assert rows[k].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and rows[k].n_chars == len(text)
-        assert 0 <= rows[k].near_edited <= 1 and 0 <= rows[k].near_next <= 1
-    assert rows[63].fingerprint == rows[64].fingerprint and rows[60].fingerprint == rows[61].fingerprint
-    assert len({tuple(r.fingerprint) for r in rows.values()}) == len(texts) - 2
-    assert fingerprint.edit_fingerprints(documents(spark, texts).limit(0)).count() == 0
+    texts = ODD + [". ".join(words(rng, 6) for _ in range(rng.randint(1, 12))) for _ in range(60)]
+    texts += ["A b. C d. ", "C d. A b. ", "\n" * 100_000, "x\n" * 100_000 + "y\n" * 70_000]
+    rows = documents(spark, texts).withColumn("f", fingerprint.multiset_fingerprint(F.col("text")))
+    found = {r.doc_id: r.f for r in rows.collect()}
+    assert all(found[k] == plain_fingerprint(t) for k, t in enumerate(texts))
+    assert found[len(texts) - 4] == found[len(texts) - 3]
+
+
+def test_fingerprints_after_adding_and_removing_passages(spark):
+    rng = random.Random(12)
+    rows = [("".join(words(rng, 4) + "\n" for _ in range(n)), "".join(words(rng, 3) + "\n" for _ in range(m)))
+            for n, m in [(0, 0), (0, 3), (5, 0), (40, 30)]] + [("a\n" * 900_000, "a\n" * 300_000)]
+    one, other = (fingerprint.multiset_fingerprint(F.col(c)) for c in ("a", "b"))
+    both = spark.createDataFrame(rows, "a string, b string").withColumns(
+        {"one": one, "other": other, "all": fingerprint.multiset_fingerprint(F.concat("b", "a"))})
+    found = both.select(fingerprint.with_passages(F.col("one"), F.col("other")) == F.col("all"),
+                        fingerprint.without_passages(F.col("all"), F.col("other")) == F.col("one"),
+                        fingerprint.likeness(F.col("all"), F.col("one")), F.char_length("a"), F.char_length("b")).collect()
+    assert all(r[0] and r[1] and 0 <= r[2] <= 1 for r in found)
+    assert found[0][2] == found[2][2] == 1 and 0.5 < found[3][2] < 0.95
 
 
 def test_simhash_groups_match_all_pairs(spark):
