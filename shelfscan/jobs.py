@@ -433,6 +433,7 @@ def nightly_scan_batch(spark, base):
 
 BACKFILL_FIRST = dt.date(2024, 1, 1)                 # first run date of the backfill
 BACKFILL_LAST = dt.date(2025, 12, 1)                 # last run date of the backfill
+BACKLOG_DAYS = 250                                   # submission days a stream loads at once when it starts on old feeds
 SECOND_RUN_DATE = dt.datetime(2025, 10, 1)           # run date of a concurrent refresh
 
 
@@ -474,23 +475,21 @@ def _stream_source(spark, base, name: str) -> tuple[str, str | None]:
 
 
 def _stream_load(spark, base, target: str, stop: bool):
-    from pyspark.errors import StreamingQueryException
-
     from shelfscan.streaming.scan_stream import run_load_stream
 
     wh = _warehouse(spark, base, f"stream-{target}")
-    checkpoint = wh.work + "/_stream_checkpoint"
-    hook = _stop_once() if stop else None
-    feeds = [_stream_source(spark, base, name) for name in ("scan_matched", "scan_unmatched")]
-    kwargs = dict(matched_glob=feeds[0][1], unmatched_glob=feeds[1][1])
-    try:
-        return run_load_stream(spark, wh, feeds[0][0], feeds[1][0], target, RUN_USER, checkpoint,
-                               before_commit=hook, **kwargs)
-    except StreamingQueryException as error:
-        if not stop or "before its commit" not in str(error):
-            raise
-    # restart from the saved progress
-    return run_load_stream(spark, wh, feeds[0][0], feeds[1][0], target, RUN_USER, checkpoint, **kwargs)
+    (matched, glob), (unmatched, other) = [_stream_source(spark, base, name) for name in reporting.FEEDS]
+
+    def run(before_commit=None):
+        return run_load_stream(spark, wh, matched, unmatched, target, RUN_USER, f"{wh.work}/_stream_checkpoint", glob, other,
+                               days_at_once=BACKLOG_DAYS, before_commit=before_commit)
+
+    if stop:
+        try:
+            return run(_stop_once())
+        except _Stop:
+            pass  # go on from the saved progress
+    return run()
 
 
 def scan_stream_submitter_load(spark, base):

@@ -54,13 +54,14 @@ class ScanWarehouse:
 
 
 def run_submitter_load(wh: ScanWarehouse, run_time, user: str, run_id: str,
-                       feeds: tuple[DataFrame, DataFrame] | None = None) -> dict:
+                       feeds: tuple[DataFrame, DataFrame] | None = None,
+                       before_commit=None) -> dict:
     """Append one submitter load in one write; counts per feed."""
     t = wh.tables()
     matched, unmatched = feeds or (t.scan_matched, t.scan_unmatched)
     rows = reporting.submitter_reporting_load(matched, unmatched, t.submitter_reporting,
                                               to_timestamp(run_time), user, with_feed=True)
-    return wh.submitter_reporting.append(rows, run_id, count_by="feed")
+    return wh.submitter_reporting.append(rows, run_id, count_by="feed", before_commit=before_commit)
 
 
 def run_retail_load(wh: ScanWarehouse, run_time, user: str, run_id: str,

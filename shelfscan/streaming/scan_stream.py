@@ -1,31 +1,37 @@
 """Submitter and retail loads as streaming queries.
 
-Both feeds are read as file streams with declared schemas; each micro-batch
-runs the batch load on its own lines against the target as grown by the
-earlier batches, in ``foreachBatch``. A micro-batch takes all files that have arrived, so a
-submission whose lines lie in several of them is loaded whole. Every key of
-both loads contains ``submitted_at``, so lines of different days never
-interact and a batch that holds several days adds the same rows as one batch
-per day. Lines that arrive after their submission was loaded are ignored, as
-in the batch load; start a batch when a delivery is complete.
-
-Exactly once: the stream's checkpoint records which batches finished, and
-a batch's rows are appended as a run named after stream and batch to an
-``AppendableTable``, which a replayed batch overwrites instead of adding to
-and which readers only see once committed.
+Both feeds are read as file streams with declared schemas. A delivery may bring
+lines of many submission days, and one submission may be split over several
+deliveries, while a load never touches a submission again. So the stream only
+stages its lines by day (``DayStage``); a day is loaded when it is complete, with
+all lines that have come for it, in day order, lines without a submission time
+last. Each load runs the batch load on its own lines against the target as grown
+by the earlier ones.
+
+Exactly once: the stream's checkpoint records which deliveries are staged. What a
+load covers is written down before it runs, and its rows are appended as a run of
+that name, which a repeated attempt replaces instead of adding to and which
+readers only see once committed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from shelfscan.operators.relational import materialize_small
-from shelfscan.plans import config, reporting
-from shelfscan.plans.batch import ScanWarehouse
-from shelfscan.schemas import SCAN_LINE
+from shelfscan.plans import reporting
+from shelfscan.plans.batch import ScanWarehouse, run_retail_load, run_status_refresh, run_submitter_load
+from shelfscan.schemas import SCAN_LINE, TABLES
+from shelfscan.sources.sinks import FileMarks
+
+#: The day of lines without a submission time; it comes after all dates.
+UNDATED = "undated"
+FEED_LINE = StructType([*SCAN_LINE.fields]).add("feed", StringType())
 
 
 def feed_stream(spark: SparkSession, path: str, feed: str, files_per_batch: int | None = None,
@@ -53,9 +59,6 @@ def start_refresh_stream(wh: ScanWarehouse, retail_path: str, run_date, user: st
     """Refresh the status history whenever new retail reporting files arrive:
     each micro-batch of new rows triggers one refresh at ``run_date`` (or, when
     it is None, at the batch's processing date), committed as its own version."""
-    from shelfscan.plans.batch import run_status_refresh
-    from shelfscan.schemas import TABLES
-
     reader = wh.spark.readStream.schema(TABLES["retail_reporting"])
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -73,50 +76,99 @@ def start_refresh_stream(wh: ScanWarehouse, retail_path: str, run_date, user: st
     return writer.start()
 
 
-def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    cols = SCAN_LINE.fieldNames()
-    return (batch.where(F.col("feed") == reporting.FEEDS[0]).select(*cols),
-            batch.where(F.col("feed") == reporting.FEEDS[1]).select(*cols))
-
-
-def start_load_stream(wh: ScanWarehouse, lines: DataFrame, target: str, user: str,
-                      checkpoint: str, prefix: str = "stream", available_now: bool = True,
-                      clock=dt.datetime.now, before_commit=None):
-    """Start the submitter (``target='submitter_reporting'``) or retail
-    (``'retail_reporting'``) load over a stream of tagged feed lines."""
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        matched, unmatched = _split(batch)
-        t = wh.tables()
-        at = clock()
-        run_id = _run_id(batch, prefix, batch_id)
-        if target == "submitter_reporting":
-            rows = reporting.submitter_reporting_load(matched, unmatched, t.submitter_reporting,
-                                                      at, user, with_feed=True)
-            wh.submitter_reporting.append(rows, run_id, count_by="feed",
-                                          before_commit=before_commit)
-        else:
-            cfg = materialize_small(config.placeholder_config(t.system_setting, t.company_object))
-            rows = reporting.retail_reporting_load(matched, unmatched, t.sku_detail, cfg,
-                                                   t.retail_reporting, at, user)
-            wh.retail_reporting.append(rows, run_id, before_commit=before_commit)
-
-    writer = lines.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
+class DayStage:
+    """Stream lines kept by submission day until their day is loaded."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self._deliveries = FileMarks(spark, f"{self.root}/_deliveries")
+        self._loads = FileMarks(spark, f"{self.root}/_loads")
+        self._done = FileMarks(spark, f"{self.root}/_done")
+        own = FileMarks(spark, f"{self.root}/_stage")
+        own.create_new("id", {"id": uuid.uuid4().hex[:12]})
+        self.id = own.read("id")["id"]
+
+    def add(self, lines: DataFrame, delivery: int) -> None:
+        """Stage one micro-batch; a repeated one replaces what it wrote before."""
+        key = f"{delivery:08d}"
+        if self._deliveries.exists(key):
+            return
+        path = f"{self.root}/delivery={key}"
+        day = F.coalesce(F.to_date("submitted_at").cast("string"), F.lit(UNDATED))
+        (lines.withColumn("day", day).hint("rebalance", "day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("day").parquet(path))
+        days = [k.removeprefix("day=") for k in FileMarks(self.spark, path).keys() if k.startswith("day=")]
+        self._deliveries.write(key, {"days": days})
+
+    def waiting(self) -> dict[str, list[str]]:
+        """Days in order, with the deliveries whose lines of that day no load covers yet."""
+        taken = {tuple(part) for key in self._loads.keys() for part in self._loads.read(key)["parts"]}
+        days: dict[str, list[str]] = {}
+        for key in self._deliveries.keys():
+            for day in self._deliveries.read(key)["days"]:
+                if (day, key) not in taken:
+                    days.setdefault(day, []).append(key)
+        return dict(sorted(days.items()))
+
+    def release(self, load: Callable[[DataFrame, str], None], before: str | None = None, days_at_once: int = 1) -> None:
+        """Call ``load(lines, run_id)`` for every waiting day in order, up to the day ``before`` (not
+        included), and first of all for a load that was stopped. ``days_at_once`` lets
+        a long backlog go in fewer loads, each of neighbouring days: the rows are the
+        same, as no rule of the loads relates lines of different submission times."""
+        days = [(d, keys) for d, keys in self.waiting().items() if before is None or d < before]
+        planned = len(self._loads.keys())
+        for n, start in enumerate(range(0, len(days), days_at_once)):
+            parts = [(day, key) for day, keys in days[start:start + days_at_once] for key in keys]
+            self._loads.write(f"{planned + n:08d}", {"parts": parts})
+        done = set(self._done.keys())
+        for key in self._loads.keys():
+            if key not in done:
+                load(self._lines(self._loads.read(key)["parts"]), f"{self.id}-{key}")
+                self._done.write(key, {})
+
+    def _lines(self, parts: list[tuple[str, str]]) -> DataFrame:
+        return self.spark.read.schema(FEED_LINE).parquet(*[f"{self.root}/delivery={key}/day={day}" for day, key in parts])
+
+
+def day_load(wh: ScanWarehouse, target: str, user: str, prefix: str = "stream", clock=dt.datetime.now,
+             before_commit=None) -> Callable[[DataFrame, str], None]:
+    """The submitter (``target='submitter_reporting'``) or retail (``'retail_reporting'``) load of staged lines."""
+
+    def load(lines: DataFrame, run_id: str) -> None:
+        feeds = tuple(lines.where(F.col("feed") == feed).select(*SCAN_LINE.names) for feed in reporting.FEEDS)
+        run = run_submitter_load if target == "submitter_reporting" else run_retail_load
+        run(wh, clock(), user, f"{prefix}-{run_id}", feeds=feeds, before_commit=before_commit)
+
+    return load
+
+
+def start_load_stream(stage: DayStage, lines: DataFrame, checkpoint: str, load: Callable[[DataFrame, str], None],
+                      available_now: bool = True):
+    """Stage a stream of tagged feed lines. A stream that goes on also loads each day as soon as lines of
+    a later day have come; one that ends leaves that to ``run_load_stream``."""
+
+    def take(batch: DataFrame, delivery: int) -> None:
+        stage.add(batch, delivery)
+        if not available_now:
+            dated = [day for day in stage.waiting() if day != UNDATED]
+            stage.release(load, before=max(dated, default=""))
+
+    writer = lines.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def run_load_stream(spark: SparkSession, wh: ScanWarehouse, matched_path: str,
                     unmatched_path: str, target: str, user: str, checkpoint: str,
                     matched_glob: str | None = None, unmatched_glob: str | None = None,
-                    prefix: str = "stream", before_commit=None) -> DataFrame:
-    """Run a load stream over everything available and return the rows it
-    appended over all its batches."""
-    lines = feed_stream(spark, matched_path, reporting.FEEDS[0], glob=matched_glob).unionByName(
-        feed_stream(spark, unmatched_path, reporting.FEEDS[1], glob=unmatched_glob))
-    query = start_load_stream(wh, lines, target, user, checkpoint, prefix,
-                              before_commit=before_commit)
-    query.awaitTermination()
+                    prefix: str = "stream", days_at_once: int = 1, files_per_batch: int | None = None,
+                    before_commit=None) -> DataFrame:
+    """Stream everything available, load all its days and return the rows that the
+    stream has appended since it first started."""
+    feeds = [feed_stream(spark, path, feed, files_per_batch, glob) for path, feed, glob in
+             zip((matched_path, unmatched_path), reporting.FEEDS, (matched_glob, unmatched_glob))]
+    stage = DayStage(spark, f"{checkpoint}-days")
+    load = day_load(wh, target, user, prefix, before_commit=before_commit)
+    start_load_stream(stage, feeds[0].unionByName(feeds[1]), checkpoint, load).awaitTermination()
+    stage.release(load, days_at_once=days_at_once)
     table = wh.submitter_reporting if target == "submitter_reporting" else wh.retail_reporting
     return table.appended()
