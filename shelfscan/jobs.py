@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscan.operators.relational import materialize_small
 from shelfscan.plans import activity, calendar, checks, config, feeds, optin, reporting, status
-from shelfscan.plans.batch import (ScanWarehouse, monthly_run_dates, run_backfill, run_nightly_batch,
-                                   run_retail_load, run_retail_restatement, run_status_refresh,
+from shelfscan.plans.batch import (ScanWarehouse, monthly_run_dates, run_backfill, run_first_submission_upkeep,
+                                   run_nightly_batch, run_retail_load, run_retail_restatement, run_status_refresh,
                                    run_submitter_load)
 from shelfscan.session import fresh_dir, materialise
 from shelfscan.sources.tables import Tables
@@ -504,6 +504,12 @@ def scan_stream_restart(spark, base):
     return _stream_load(spark, base, "retail_reporting", stop=True)
 
 
+def first_submission_upkeep(spark, base):
+    """The first submissions, stored and updated delivery by delivery over all days on which retail rows were loaded."""
+    wh = _warehouse(spark, base, "first-submissions")
+    return run_first_submission_upkeep(wh, _scope(_t(spark, base)))
+
+
 def status_refresh_backfill(spark, base):
     wh = _warehouse(spark, base, "backfill")
     return run_backfill(wh, monthly_run_dates(BACKFILL_FIRST, BACKFILL_LAST), RUN_USER)

@@ -10,6 +10,7 @@ other shared path the caller passes; nothing is kept on a machine-local disk.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import traceback
 from collections.abc import Sequence
 
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from shelfscan.operators.relational import materialize_small
 from shelfscan.params import to_run_date, to_timestamp
-from shelfscan.plans import config, reporting, restatement, status
-from shelfscan.schemas import ERROR_LOG, TABLES
+from shelfscan.plans import config, reporting, restatement, status, upkeep
+from shelfscan.schemas import ERROR_LOG, FIRST_SUBMISSION, TABLES
 from shelfscan.sources.sinks import AppendableTable, ConcurrentCommit, FileMarks, HistoryStore
 from shelfscan.sources.tables import Tables, table_path
 
@@ -90,6 +91,33 @@ def run_retail_restatement(wh: ScanWarehouse, run_time, user: str, run_id: str)
         count={change: F.col("change") == change for change in ("withdrawn", "added")})
 
 
+def first_submission_store(wh: ScanWarehouse, scope: DataFrame) -> HistoryStore:
+    """The stored first submissions for ``scope``. Another scope (a changed cutoff, say) has a table of its own."""
+    key = hashlib.md5(repr(sorted(map(repr, scope.collect()))).encode()).hexdigest()[:12]
+    return HistoryStore(wh.spark, FIRST_SUBMISSION, f"{wh.work}/first_submissions-{key}")
+
+
+def run_first_submission_upkeep(wh: ScanWarehouse, scope: DataFrame, days_at_once: int = 100) -> DataFrame:
+    """Bring the stored first submissions up to date with the retail rows loaded since, and return them.
+
+    A delivery is what was loaded on one day. The latest day applied is looked at again, as more
+    may have been loaded on it; apart from that only newer rows are read. Each step
+    commits a version named after its last day, from which a stopped run goes on."""
+    store = first_submission_store(wh, scope)
+    rows = status.qualifying_submissions(scope, wh.retail_reporting.read()).withColumn("day", F.to_date("created_at"))
+    applied = max((v[:10] for v in store.versions()), default=None)
+    if applied:
+        rows = rows.where(F.col("created_at") >= F.lit(applied).cast("timestamp_ntz"))
+    days = sorted(r["day"] for r in rows.select("day").distinct().collect())
+    for start in range(0, len(days), days_at_once):
+        part = days[start:start + days_at_once]
+        delivered = rows.where(F.col("created_at").between(F.lit(str(part[0])).cast("timestamp_ntz"),
+                                                           F.lit(f"{part[-1]} 23:59:59.999999").cast("timestamp_ntz")))
+        head = store.head()
+        store.write(upkeep.with_deliveries(store.read(), delivered), f"{part[-1]}-{head:08d}", expected_head=head)
+    return store.read()
+
+
 def log_error(spark: SparkSession, path: str, interface: str, procedure: str, message: str,
               user: str, at) -> None:
     """Append one error-log row."""
@@ -100,14 +128,15 @@ def log_error(spark: SparkSession, path: str, interface: str, procedure: str, me
 
 def run_status_refresh(wh: ScanWarehouse, run_date, user: str, run_id: str,
                        interface: str = "scan-status", now=None, retries: int = 5,
-                       scope: DataFrame | None = None) -> dict:
+                       scope: DataFrame | None = None, first: DataFrame | None = None) -> dict:
     """Write the complete new history of one refresh as a new version. On
     failure one error-log row is written and the error is raised again.
 
     The commit is a compare-and-set on the history's version sequence: if
     another refresh committed in the meantime, this one recomputes on top of
     the newer history (up to ``retries`` times), so concurrent refreshes
-    apply one after the other and none is lost."""
+    apply one after the other and none is lost. With ``first``, the stored first
+    submissions, the retail rows are not read."""
     r = to_run_date(run_date)
     if wh.store_attribute.has(run_id):
         return wh.store_attribute.counts(run_id)
@@ -117,7 +146,7 @@ def run_status_refresh(wh: ScanWarehouse, run_date, user: str, run_id: str,
             t = wh.tables()
             if scope is None:
                 scope = materialize_small(config.status_scope(t.system_setting, t.company_object))
-            run = status.StatusRun(t, scope, r, user, run_id=run_id)
+            run = status.StatusRun(t, scope, r, user, run_id=run_id, first=first)
             try:
                 return wh.store_attribute.write(run.new_history(), run_id, expected_head=head)
             except ConcurrentCommit:

@@ -44,6 +44,7 @@ SCAN_INCENTIVE_TYPE = "00017"
 USER_OPTIN_SUBTYPE = "00015"
 SCAN_STATUS_ATTRIBUTE = "00010"
 STATUS_VALUES = ("S", "O", "T", "C")
+SUBMISSION_GROUP = ["store_id", "company_id", "category_id"]
 
 
 def type_ids(types: DataFrame, kind: str, code: str) -> DataFrame:
@@ -61,15 +62,20 @@ def single_type_id(types: DataFrame, kind: str, code: str) -> str | None:
     return rows[0]["type_id"] if rows else None
 
 
+def qualifying_submissions(scope: DataFrame, retail: DataFrame) -> DataFrame:
+    """Active loaded rows sent on or after the cutoff of an in-scope category: store, company, category,
+    submission time and when they were loaded. No upper bound: submissions after a run date
+    count. Scope rows that repeat, or give a category twice, repeat rows."""
+    sc = scope.select(F.col("category_id").alias("__cat"), "company_id", "cutoff").distinct()
+    rr = active_rows(retail).select("store_id", "category_id", "submitted_at", "created_at")
+    joined = rr.join(sc, (rr["category_id"] == sc["__cat"]) & (rr["submitted_at"] >= sc["cutoff"]), "inner")
+    return joined.select(*SUBMISSION_GROUP, "submitted_at", "created_at")
+
+
 def first_submissions(scope: DataFrame, retail: DataFrame) -> DataFrame:
     """Earliest active loaded submission on or after each in-scope category's
-    cutoff, per store, company and category. No upper bound: submissions
-    after the run date count. Repeated scope rows change nothing."""
-    sc = scope.select(F.col("category_id").alias("__cat"), "company_id", "cutoff").distinct()
-    rr = active_rows(retail).select("store_id", "category_id", "submitted_at")
-    joined = rr.join(sc, (rr["category_id"] == sc["__cat"])
-                     & (rr["submitted_at"] >= sc["cutoff"]), "inner")
-    return joined.groupBy("store_id", "company_id", "category_id").agg(
+    cutoff, per store, company and category. Repeated scope rows change nothing."""
+    return qualifying_submissions(scope, retail).groupBy(*SUBMISSION_GROUP).agg(
         F.min("submitted_at").alias("first_submitted_at"))
 
 
@@ -206,10 +212,12 @@ class StatusRun:
     """All stages of one status refresh at a run date, built lazily.
 
     ``tables`` maps table names to DataFrames (see ``shelfscan.sources.tables.Tables``);
-    ``scope`` is ``plans.config.status_scope`` of the settings."""
+    ``scope`` is ``plans.config.status_scope`` of the settings. ``first`` may hold the
+    stored first submissions (``plans.upkeep``); else they are read from the retail rows."""
 
     def __init__(self, tables, scope: DataFrame, run_date, user: str, run_id: str,
-                 history: DataFrame | None = None, retail: DataFrame | None = None):
+                 history: DataFrame | None = None, retail: DataFrame | None = None,
+                 first: DataFrame | None = None):
         self.r = to_run_date(run_date)
         self.user = user
         self.run_id = run_id
@@ -217,12 +225,13 @@ class StatusRun:
         self.scope = scope
         self.history = history if history is not None else tables["store_attribute"]
         self.retail = retail if retail is not None else tables["retail_reporting"]
+        self._first = first
         self.contexts = cycle_contexts(tables["fiscal_calendar"], tables["type_code"], self.r)
         self.attribute_type_id = single_type_id(tables["type_code"], "ATTRIBUTE",
                                                 SCAN_STATUS_ATTRIBUTE)
 
     def first(self) -> DataFrame:
-        return first_submissions(self.scope, self.retail)
+        return first_submissions(self.scope, self.retail) if self._first is None else self._first
 
     def optins(self) -> DataFrame:
         return optin_stores(self.scope, self.t["initiative"], self.t["type_code"],

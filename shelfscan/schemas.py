@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -59,6 +60,10 @@ TABLES: dict[str, StructType] = {
         ("category_id", S), ("own_reported", B), ("other_reported", B), ("active", B), *AUDIT),
 }
 
+# First submissions as kept up to date between deliveries.
+FIRST_SUBMISSION = _schema(("store_id", S), ("company_id", S), ("category_id", S), ("first_submitted_at", TS),
+                           ("found_on", DateType()), ("revisions", L))
+
 ERROR_LOG = _schema(
     ("interface", S), ("procedure", S), ("message", S), ("line", I), ("state", I),
     ("severity", I), ("created_by", S), ("created_at", TS), ("setting_id", S),
