@@ -40,7 +40,7 @@ class ScanWarehouse:
             table_path(inputs, "submitter_reporting"))
         self.retail_reporting = AppendableTable(
             spark, TABLES["retail_reporting"], f"{self.work}/retail_reporting",
-            table_path(inputs, "retail_reporting"))
+            table_path(inputs, "retail_reporting"), monthly=True)
         self.store_attribute = HistoryStore(
             spark, TABLES["store_attribute"], f"{self.work}/store_attribute",
             table_path(inputs, "store_attribute"))
@@ -54,13 +54,26 @@ class ScanWarehouse:
             store_attribute=self.store_attribute.read())
 
 
+def _delivery(wh: ScanWarehouse, target: AppendableTable,
+              feeds: tuple[DataFrame, DataFrame] | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Both feeds and the target rows that can hold their submissions.
+
+    ``feeds`` are the lines of one delivery, which cover few weeks: only these weeks of the
+    target are read. Without them the whole stored feeds are loaded."""
+    if feeds is None:
+        t = wh.tables()
+        return t.scan_matched, t.scan_unmatched, target.read()
+    weeks = feeds[0].select("week_end").unionByName(feeds[1].select("week_end")).select(F.to_date("week_end").alias("day"))
+    days = [r["day"] for r in weeks.where("day is not null").distinct().collect()]
+    return *feeds, target.read(days)
+
+
 def run_submitter_load(wh: ScanWarehouse, run_time, user: str, run_id: str,
                        feeds: tuple[DataFrame, DataFrame] | None = None,
                        before_commit=None) -> dict:
     """Append one submitter load in one write; counts per feed."""
-    t = wh.tables()
-    matched, unmatched = feeds or (t.scan_matched, t.scan_unmatched)
-    rows = reporting.submitter_reporting_load(matched, unmatched, t.submitter_reporting,
+    matched, unmatched, loaded = _delivery(wh, wh.submitter_reporting, feeds)
+    rows = reporting.submitter_reporting_load(matched, unmatched, loaded,
                                               to_timestamp(run_time), user, with_feed=True)
     return wh.submitter_reporting.append(rows, run_id, count_by="feed", before_commit=before_commit)
 
@@ -72,10 +85,10 @@ def run_retail_load(wh: ScanWarehouse, run_time, user: str, run_id: str,
     replaces whatever a stopped attempt wrote, and readers only see the run
     once it is committed."""
     t = wh.tables()
-    matched, unmatched = feeds or (t.scan_matched, t.scan_unmatched)
+    matched, unmatched, loaded = _delivery(wh, wh.retail_reporting, feeds)
     cfg = materialize_small(config.placeholder_config(t.system_setting, t.company_object))
-    rows = reporting.retail_reporting_load(matched, unmatched, t.sku_detail, cfg,
-                                           t.retail_reporting, to_timestamp(run_time), user)
+    rows = reporting.retail_reporting_load(matched, unmatched, t.sku_detail, cfg, loaded,
+                                           to_timestamp(run_time), user)
     return wh.retail_reporting.append(rows, run_id, before_commit=before_commit)
 
 

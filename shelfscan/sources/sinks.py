@@ -11,14 +11,17 @@ Each table has a single writer at a time.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
+
+from shelfscan.functions.columns import ntz_lit
 
 
 class FileMarks:
@@ -91,14 +94,18 @@ class AppendableTable:
     """A base table plus committed run folders, read and appended as one table.
 
     A restatement writes the whole table anew; it takes the place of the base
-    table and of the runs it was made from."""
+    table and of the runs it was made from. A reader can ask for some days of the timestamp
+    column ``by``. With ``monthly``, for large tables, runs are stored by its month, so that
+    only these months are opened."""
 
     def __init__(self, spark: SparkSession, schema: StructType, root: str,
-                 base_path: str | None = None):
+                 base_path: str | None = None, by: str = "week_end", monthly: bool = False):
         self.spark = spark
         self.schema = schema
         self.root = root.rstrip("/")
         self.base_path = base_path
+        self.by = by
+        self.monthly = monthly
         self.marks = FileMarks(spark, f"{self.root}/_committed")
         self.restatements = FileMarks(spark, f"{self.root}/_restated")
 
@@ -108,19 +115,46 @@ class AppendableTable:
     def committed_runs(self) -> list[str]:
         return self.marks.keys()
 
-    def read(self) -> DataFrame:
-        """The table: base rows plus every committed run, never a partial one."""
-        return self._read(self.committed_runs(), self.restatements.keys())
+    def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
+        """The table: base rows plus every committed run, never a partial one; with ``days``
+        only the rows of these days (so none without a day)."""
+        return self._read(self.committed_runs(), self.restatements.keys(), days)
 
-    def _read(self, runs: list[str], restated: list[str]) -> DataFrame:
+    def _read(self, runs: list[str], restated: list[str], days: Collection[dt.date] | None = None) -> DataFrame:
         base, within = self.base_path, set()
         if restated:
             last = self.restatements.read(restated[-1])
-            base, within = self.run_path(last["run"]), set(last["within"])
-        paths = [base] * bool(base) + [self.run_path(r) for r in runs if r not in within]
-        if not paths:
+            base, within = None, set(last["within"])
+            runs = [last["run"], *runs]
+        rows = self._runs([r for r in runs if r not in within], days)
+        if base:
+            first = self.spark.read.schema(self.schema).parquet(base)
+            rows = (first if days is None else first.where(self._on(days))).unionByName(rows)
+        return rows
+
+    def _on(self, days: Collection[dt.date]) -> Column:
+        if not days:
+            return F.lit(False)
+        span = F.col(self.by).between(ntz_lit(min(days)), ntz_lit(dt.datetime.combine(max(days), dt.time.max)))
+        return span & F.to_date(self.by).isin(list(days))
+
+    def _runs(self, runs: list[str], days: Collection[dt.date] | None) -> DataFrame:
+        if not runs:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        schema = StructType([*self.schema.fields, *[StructField("month", DateType())] * self.monthly])
+        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*[self.run_path(r) for r in runs])
+        if days is not None:
+            rows = rows.where(self._on(days))
+            if self.monthly:
+                rows = rows.where(F.col("month").isin(sorted({d.replace(day=1) for d in days})))
+        return rows.select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, run_id: str) -> None:
+        rows = rows.select(*self.schema.names)
+        if self.monthly:
+            rows = rows.withColumn("month", F.trunc(F.to_date(self.by), "month")).hint("rebalance", "month")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (writer.partitionBy("month") if self.monthly else writer).parquet(self.run_path(run_id))
 
     def restate(self, change: Callable[[DataFrame], DataFrame], run_id: str,
                 count: Mapping[str, Column]) -> dict:
@@ -138,7 +172,7 @@ class AppendableTable:
         obs = Observation(f"restate_{uuid.uuid4().hex}")
         rows = change(self._read(runs, restated)).observe(
             obs, *[F.count(F.when(c, F.lit(1))).alias(name) for name, c in count.items()])
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self.run_path(run_id))
+        self._write(rows, run_id)
         counts = {k: int(v) for k, v in obs.get.items()}
         mark = {"run": run_id, "within": runs, "counts": counts}
         if not self.restatements.create_new(f"{len(restated):08d}", mark):
@@ -147,10 +181,7 @@ class AppendableTable:
 
     def appended(self) -> DataFrame:
         """Only the rows appended by committed runs."""
-        paths = [self.run_path(r) for r in self.committed_runs()]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._runs(self.committed_runs(), None)
 
     def append(self, df: DataFrame, run_id: str, count_by: str | None = None,
                before_commit=None) -> dict:
@@ -162,8 +193,7 @@ class AppendableTable:
         metrics = [F.count(F.lit(1)).alias("rows")]
         obs = Observation(f"append_{abs(hash((self.root, run_id))) % 10**9}")
         observed = df.observe(obs, *metrics, *(self._by_metrics(count_by) if count_by else []))
-        cols = [f.name for f in self.schema.fields]
-        observed.select(*cols).write.mode("overwrite").parquet(self.run_path(run_id))
+        self._write(observed, run_id)
         counts = {k: int(v) for k, v in obs.get.items()}
         if before_commit is not None:
             before_commit(run_id)

@@ -2,6 +2,7 @@
 error log, backfill resume, concurrent refreshes and the streaming loads."""
 
 import datetime as dt
+import re
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from compare import normalise
 from conftest import data_dir
 from shelfscan import jobs
-from shelfscan.plans import batch, status
+from shelfscan.plans import batch, reporting, status
 from shelfscan.plans.batch import ScanWarehouse
 
 RUN = dt.datetime(2026, 1, 5, 2, 0, 0)
@@ -136,3 +137,24 @@ def test_backfill_equals_chained_refreshes(spark):
         history = status.StatusRun(t, scope, d, USER, run_id=f"bf-{d:%Y%m%d}",
                                    history=history).new_history()
     assert rows(final) == rows(history)
+
+
+def test_a_delivery_reads_only_its_weeks_of_the_target(spark):
+    wh = warehouse(spark)
+    batch.run_retail_load(wh, RUN, USER, "all")
+    t = wh.tables()
+    late = F.col("week_end") >= dt.datetime(2025, 12, 1)
+    keyless = F.col("week_end").isNull() | F.col("store_id").isNull()
+    feeds = (t.scan_matched.where(late | keyless), t.scan_unmatched.where(late | keyless))
+    _, _, loaded = batch._delivery(wh, wh.retail_reporting, tuple(f.where(late) for f in feeds))
+    plan = loaded._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*month", plan), plan
+    assert "PushedFilters: [IsNotNull(week_end), GreaterThanOrEqual(week_end" in plan
+    assert loaded.count() == wh.retail_reporting.read().where(late).count() > 0
+    # Rows with a NULL key part are added again by every load, as if the whole target had been read.
+    counts = batch.run_retail_load(wh, RUN, USER, "again", feeds=feeds)
+    whole = warehouse(spark)
+    batch.run_retail_load(whole, RUN, USER, "all")
+    cfg = jobs._config(t)
+    want = reporting.retail_reporting_load(*feeds, t.sku_detail, cfg, whole.retail_reporting.read(), RUN, USER)
+    assert counts["rows"] == want.count() > 0
