@@ -11,8 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.llm.common import sliced
-from shelfscan.session import materialise
+from shelfscan.llm.common import sliced, written
 
 #: An odd base of the rolling hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
@@ -165,23 +164,22 @@ def repeated_runs(docs: DataFrame, least: int = 25, sure: int = 40) -> DataFrame
     key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version long"
     place = F.struct("doc_id", "version", "start")
     lists = ["grams", "starts", "befores", "afters"]
-    chosen = materialise(docs.select("doc_id", "version", "text").mapInArrow(
+    chosen = written(docs.select("doc_id", "version", "text").mapInArrow(
         partial(_winnow_batches, least=least, sure=sure),
-        f"{key}, grams array<long>, starts array<int>, befores array<int>, afters array<int>"))
-    prints = _exploded(chosen, lists)
+        f"{key}, grams array<long>, starts array<int>, befores array<int>, afters array<int>"), "fingerprints")
+    prints = _repeated(_exploded(chosen, lists), "shared_fingerprints")
     differs = lambda c: (F.min(c) != F.max(c)) | (F.min(c) == 0)
-    shared = (prints.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("n"),
-                                         differs("before").alias("left"), differs("after").alias("right"))
-              .where("n > 1").drop("n"))
+    shared = prints.groupBy("gram").agg(F.min(place).alias("first"), differs("before").alias("left"),
+                                        differs("after").alias("right"))
     starts_where = lambda c: F.collect_list(F.when(c, F.col("start")))
     known = (prints.select("doc_id", "version", "gram", "start").join(shared, "gram")
              .select("doc_id", "version", "start", (place != F.col("first")).alias("later"), "left", "right")
              .groupBy("doc_id", "version").agg(*[starts_where(F.col(c)).alias(c) for c in ("later", "left", "right")]))
-    near = materialise(docs.select("doc_id", "version", "text").join(known, ["doc_id", "version"]).mapInArrow(
+    near = written(docs.select("doc_id", "version", "text").join(known, ["doc_id", "version"]).mapInArrow(
         partial(_near_batches, least=least, sure=sure),
-        f"{key}, grams array<long>, starts array<int>, stops array<int>, cut_starts array<int>, cut_stops array<int>"))
-    runs = _exploded(near, ["grams", "starts", "stops"])
-    first = runs.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+        f"{key}, grams array<long>, starts array<int>, stops array<int>, cut_starts array<int>, cut_stops array<int>"), "near_runs")
+    runs = _repeated(_exploded(near, ["grams", "starts", "stops"]), "shared_runs")
+    first = runs.groupBy("gram").agg(F.min(place).alias("first"))
     later = (runs.join(first, "gram").where(place != F.col("first")).groupBy("doc_id", "version")
              .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
     cuts = near.where("size(cut_starts) > 0").select("doc_id", "version", "cut_starts", "cut_stops").union(later)
@@ -190,6 +188,12 @@ def repeated_runs(docs: DataFrame, least: int = 25, sure: int = 40) -> DataFrame
             .mapInArrow(_merge_batches, f"{key}, cuts array<struct<start: int, stop: int>>"))
 
 
+def _repeated(places: DataFrame, name: str) -> DataFrame:
+    """The places whose run of words stands in several. Only the hashes are counted for all of them."""
+    several = places.groupBy("gram").count().where("count > 1").select("gram")
+    return written(places.join(several, "gram"), name)
+
+
 def _exploded(rows: DataFrame, lists: list[str]) -> DataFrame:
     """A row for each place in the parallel ``lists``, whose names lose their plural s."""
     return (rows.select("doc_id", "version", F.explode(F.arrays_zip(*lists)).alias("run"))
