@@ -167,7 +167,10 @@ def repeated_runs(docs: DataFrame, least: int = 25, sure: int = 40) -> DataFrame
     chosen = written(docs.select("doc_id", "version", "text").mapInArrow(
         partial(_winnow_batches, least=least, sure=sure),
         f"{key}, grams array<long>, starts array<int>, befores array<int>, afters array<int>"), "fingerprints")
-    prints = _repeated(_exploded(chosen, lists), "shared_fingerprints")
+    prints = _exploded(chosen, lists)
+    # Most fingerprints stand in one place; counting the hashes alone finds the others with little to shuffle.
+    several = prints.groupBy("gram").count().where("count > 1").select("gram")
+    prints = written(prints.join(several, "gram"), "shared_fingerprints")
     differs = lambda c: (F.min(c) != F.max(c)) | (F.min(c) == 0)
     shared = prints.groupBy("gram").agg(F.min(place).alias("first"), differs("before").alias("left"),
                                         differs("after").alias("right"))
@@ -178,8 +181,8 @@ def repeated_runs(docs: DataFrame, least: int = 25, sure: int = 40) -> DataFrame
     near = written(docs.select("doc_id", "version", "text").join(known, ["doc_id", "version"]).mapInArrow(
         partial(_near_batches, least=least, sure=sure),
         f"{key}, grams array<long>, starts array<int>, stops array<int>, cut_starts array<int>, cut_stops array<int>"), "near_runs")
-    runs = _repeated(_exploded(near, ["grams", "starts", "stops"]), "shared_runs")
-    first = runs.groupBy("gram").agg(F.min(place).alias("first"))
+    runs = _exploded(near, ["grams", "starts", "stops"])
+    first = runs.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = (runs.join(first, "gram").where(place != F.col("first")).groupBy("doc_id", "version")
              .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
     cuts = near.where("size(cut_starts) > 0").select("doc_id", "version", "cut_starts", "cut_stops").union(later)
@@ -188,12 +191,6 @@ def repeated_runs(docs: DataFrame, least: int = 25, sure: int = 40) -> DataFrame
             .mapInArrow(_merge_batches, f"{key}, cuts array<struct<start: int, stop: int>>"))
 
 
-def _repeated(places: DataFrame, name: str) -> DataFrame:
-    """The places whose run of words stands in several. Only the hashes are counted for all of them."""
-    several = places.groupBy("gram").count().where("count > 1").select("gram")
-    return written(places.join(several, "gram"), name)
-
-
 def _exploded(rows: DataFrame, lists: list[str]) -> DataFrame:
     """A row for each place in the parallel ``lists``, whose names lose their plural s."""
     return (rows.select("doc_id", "version", F.explode(F.arrays_zip(*lists)).alias("run"))
