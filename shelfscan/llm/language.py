@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.llm.common import sliced
+from shelfscan.llm.common import sliced, written
 
 DIMENSIONS = 1024
 NGRAM = 3
@@ -132,3 +132,21 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(partial(_identify_batches, prototypes=prototypes),
                                                     f"doc_id {kind}, lang_pred string, score double")
+
+
+def in_no_language(texts: DataFrame, prototypes: dict[str, np.ndarray], spread: float = 5.0,
+                   share: float = 0.6) -> DataFrame:
+    """The rows (doc_id, lang_pred, score) of ``texts`` that are in none of the learnt languages.
+
+    These are texts without a letter, and those far less like their nearest prototype than texts of
+    about their length usually are: their cosine is under ``share`` of the median, and below it by
+    ``spread`` times what the lowest tenth is. Short texts are always less like a prototype, so lengths are judged
+    by powers of two. Random letters, encoded data and languages never learnt fall out."""
+    sized = texts.select(F.struct("doc_id", F.floor(F.log2(F.char_length("text") + 1)).alias("size")).alias("doc_id"), "text")
+    found = written(identify_languages(sized, prototypes).select("doc_id.*", "lang_pred", "score"), "languages")
+    usual = found.where(F.col("lang_pred") != UNKNOWN).groupBy("size").agg(
+        F.percentile_approx("score", [0.1, 0.5]).alias("q"))
+    low, median = F.col("q")[0], F.col("q")[1]
+    limit = F.least(share * median, median - spread * (median - low))
+    judged = found.join(F.broadcast(usual), "size", "left")  # a row for each power of two
+    return judged.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < limit)).select("doc_id", "lang_pred", "score")

@@ -234,6 +234,18 @@ def test_rare_languages_are_learnt_from_large_tables(spark):
     assert set(language.learn_prototypes(labelled, most=10)) == {"aa", *[f"rare{k}" for k in range(400, 405)]}
 
 
+def test_random_letters_are_in_no_language(spark):
+    rng = random.Random(13)
+    common = [words(rng, 1, "aeioulmnrs") for _ in range(300)]
+    clean = [" ".join(rng.choices(common, k=rng.choice([4, 8, 30, 200]))) for _ in range(600)]
+    noise = [words(rng, n, "abcdefghijklmnopqrstuvwxyzäöüß") for n in (30, 200)] + ["12 34", "кто там " * 30]
+    docs = documents(spark, clean + noise)
+    prototypes = language.learn_prototypes(docs.where("doc_id < 300").withColumn("lang", F.lit("aa")))
+    out = {r.doc_id for r in language.in_no_language(docs, prototypes).collect()}
+    assert out >= set(range(600, 604)) and len(out) <= 4 + 3
+    assert language.in_no_language(docs.limit(0), prototypes).count() == 0
+
+
 def test_vocabulary_folder_is_a_parameter(tmp_path):
     (tmp_path / "own.txt").write_bytes(b"x")
     assert vocabulary("own.txt", str(tmp_path)) == b"x" and os.environ["TOKENIZER_DIR"]
