@@ -26,9 +26,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no identifiable language: those without a letter."""
-    found = language.identify_languages(docs, language.learn_prototypes(docs))
-    return _keep(docs, found.where(F.col("lang_pred") == language.UNKNOWN))
+    """Drop documents in no known language: those without a letter or far from all languages learnt."""
+    return _keep(docs, language.in_no_language(docs, language.learn_prototypes(docs)))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
