@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
-from fixtures import setting, world
+from fixtures import config_xml, setting, world
 from shelfscan.plans import config
 
 DOC = ('<ScanData><Config CategoryCompanyObjectCode="A-1" AOMMaterialID="7"/>'
@@ -74,3 +74,13 @@ def test_scope_needs_cutoff_category_and_parent(spark):
         {"company_id": "C3", "code": "MFR0001-C3", "object_type": "CATEGORY", "active": True}]
     got = rows(spark, [setting(doc)], fn=config.status_scope, company_object=companies)
     assert [(r[0], r[1], r[2]) for r in got] == [("mfr0001-c1 ", "C1", "CO1")]
+
+
+def test_blank_placeholder_id_fails_and_empty_one_is_zero(spark):
+    def ids(text):
+        t = world(spark, system_setting=[setting(config_xml({"CategoryCompanyObjectCode": "A", "OPCOMaterialID": text}))])
+        return [r.own_material_id for r in config.placeholder_config(t.system_setting, t.company_object).collect()]
+
+    assert ids("") == [0] and ids("7") == [7]
+    with pytest.raises(Exception, match="SCAN-UNMATCHED-MATERIALID setting SET1: OPCOMaterialID is not an integer"):
+        ids(" ")
