@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from shelfscan.session import fresh_dir
 
+#: Whether Spark removes a query's shuffle files as soon as the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def sliced(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``, to bound a task's memory."""
@@ -57,7 +60,15 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
 
 
 def written(rows: DataFrame, name: str) -> DataFrame:
-    """``rows``, written as Parquet to a new folder of the shared work folder and read from there."""
-    path = fresh_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """``rows``, written as Parquet to a new folder of the shared work folder and read from there.
+
+    The copy replaces the steps before it, so their shuffle files go once it is written.
+    """
+    spark, path = rows.sparkSession, fresh_dir(rows.sparkSession, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)

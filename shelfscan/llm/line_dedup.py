@@ -220,7 +220,7 @@ def drop_repeated_lines(docs: DataFrame, least: int = 25, sure: int = 40) -> Dat
     texts = (docs.where("doc_id is not null and text is not null")
              .select("doc_id", version.alias("version"), "text"))
     distinct = texts.where("text != ''")
-    cuts = repeated_runs(distinct, least, sure).toDF("_cut_doc", "_cut_version", "_cuts")
+    cuts = written(repeated_runs(distinct, least, sure), "cuts").toDF("_cut_doc", "_cut_version", "_cuts")
     joined = docs.join(cuts, (F.col("doc_id") == F.col("_cut_doc")) & (version == F.col("_cut_version")), "left")
     text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_cuts")))
     return joined.withColumn("text", text).select(*docs.columns)
