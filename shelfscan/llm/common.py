@@ -8,7 +8,7 @@ from array import array
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.session import fresh_dir
@@ -60,15 +60,35 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
 
 
 def written(rows: DataFrame, name: str) -> DataFrame:
-    """``rows``, written as Parquet to a new folder of the shared work folder and read from there.
+    """``rows``, written as Parquet to a new folder of the shared work folder and read from there."""
+    return _write(rows, fresh_dir(rows.sparkSession, name))
 
-    The copy replaces the steps before it, so their shuffle files go once it is written.
-    """
-    spark, path = rows.sparkSession, fresh_dir(rows.sparkSession, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    """The copy replaces the steps before it, so their shuffle files go once it is written."""
+    conf = rows.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
     try:
         rows.write.parquet(path)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        conf.set(SHUFFLE_CLEANUP, before)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Steps:
+    """Intermediate results of one run, written as Parquet and removed when no later step reads them."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._folder = spark, fresh_dir(spark, name)
+        self._made: set[str] = set()
+
+    def write(self, rows: DataFrame, name: str, last_use_of: tuple[str, ...] = ()) -> DataFrame:
+        """``rows`` as step ``name``, read from its copy; the steps that only ``rows`` still needed go."""
+        copy = _write(rows, f"{self._folder}/{name}")
+        self._made.add(name)
+        for spent in self._made.intersection(last_use_of):
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{spent}")
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._made.remove(spent)
+        return copy

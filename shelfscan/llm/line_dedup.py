@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.llm.common import sliced, written
+from shelfscan.llm.common import Steps, sliced
 
 #: An odd base of the rolling hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
@@ -164,13 +164,14 @@ def repeated_runs(docs: DataFrame, least: int = 25, sure: int = 40) -> DataFrame
     key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version long"
     place = F.struct("doc_id", "version", "start")
     lists = ["grams", "starts", "befores", "afters"]
-    chosen = written(docs.select("doc_id", "version", "text").mapInArrow(
+    steps = Steps(docs.sparkSession, "repeats")
+    chosen = steps.write(docs.select("doc_id", "version", "text").mapInArrow(
         partial(_winnow_batches, least=least, sure=sure),
         f"{key}, grams array<long>, starts array<int>, befores array<int>, afters array<int>"), "fingerprints")
     prints = _exploded(chosen, lists)
     # Most fingerprints stand in one place; counting the hashes alone finds the others with little to shuffle.
     several = prints.groupBy("gram").count().where("count > 1").select("gram")
-    prints = written(prints.join(several, "gram"), "shared_fingerprints")
+    prints = steps.write(prints.join(several, "gram"), "shared_fingerprints", last_use_of=("fingerprints",))
     differs = lambda c: (F.min(c) != F.max(c)) | (F.min(c) == 0)
     shared = prints.groupBy("gram").agg(F.min(place).alias("first"), differs("before").alias("left"),
                                         differs("after").alias("right"))
@@ -178,17 +179,20 @@ def repeated_runs(docs: DataFrame, least: int = 25, sure: int = 40) -> DataFrame
     known = (prints.select("doc_id", "version", "gram", "start").join(shared, "gram")
              .select("doc_id", "version", "start", (place != F.col("first")).alias("later"), "left", "right")
              .groupBy("doc_id", "version").agg(*[starts_where(F.col(c)).alias(c) for c in ("later", "left", "right")]))
-    near = written(docs.select("doc_id", "version", "text").join(known, ["doc_id", "version"]).mapInArrow(
+    near = steps.write(docs.select("doc_id", "version", "text").join(known, ["doc_id", "version"]).mapInArrow(
         partial(_near_batches, least=least, sure=sure),
-        f"{key}, grams array<long>, starts array<int>, stops array<int>, cut_starts array<int>, cut_stops array<int>"), "near_runs")
+        f"{key}, grams array<long>, starts array<int>, stops array<int>, cut_starts array<int>, cut_stops array<int>"),
+        "near_runs", last_use_of=("shared_fingerprints",))
     runs = _exploded(near, ["grams", "starts", "stops"])
-    first = runs.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = steps.write(runs.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"),
+                        "first_places")
     later = (runs.join(first, "gram").where(place != F.col("first")).groupBy("doc_id", "version")
              .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
     cuts = near.where("size(cut_starts) > 0").select("doc_id", "version", "cut_starts", "cut_stops").union(later)
-    return (cuts.toDF("doc_id", "version", "starts", "stops").groupBy("doc_id", "version")
-            .agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "stops")])
-            .mapInArrow(_merge_batches, f"{key}, cuts array<struct<start: int, stop: int>>"))
+    merged = (cuts.toDF("doc_id", "version", "starts", "stops").groupBy("doc_id", "version")
+              .agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "stops")])
+              .mapInArrow(_merge_batches, f"{key}, cuts array<struct<start: int, stop: int>>"))
+    return steps.write(merged, "cuts", last_use_of=("near_runs", "first_places"))
 
 
 def _exploded(rows: DataFrame, lists: list[str]) -> DataFrame:
@@ -220,7 +224,7 @@ def drop_repeated_lines(docs: DataFrame, least: int = 25, sure: int = 40) -> Dat
     texts = (docs.where("doc_id is not null and text is not null")
              .select("doc_id", version.alias("version"), "text"))
     distinct = texts.where("text != ''")
-    cuts = written(repeated_runs(distinct, least, sure), "cuts").toDF("_cut_doc", "_cut_version", "_cuts")
+    cuts = repeated_runs(distinct, least, sure).toDF("_cut_doc", "_cut_version", "_cuts")
     joined = docs.join(cuts, (F.col("doc_id") == F.col("_cut_doc")) & (version == F.col("_cut_version")), "left")
     text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_cuts")))
     return joined.withColumn("text", text).select(*docs.columns)
