@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscan.operators.relational import materialize_small
-from shelfscan.plans import activity, calendar, checks, config, feeds, optin, reporting, status
+from shelfscan.plans import activity, calendar, checks, config, deliveries, feeds, optin, reporting, status
 from shelfscan.plans.batch import (ScanWarehouse, monthly_run_dates, run_backfill, run_first_submission_upkeep,
                                    run_nightly_batch, run_retail_load, run_retail_restatement, run_status_refresh,
                                    run_submitter_load)
@@ -422,6 +422,27 @@ def placeholder_share_by_submitter(spark, base):
     return activity.placeholder_share_by_submitter(t.scan_matched, t.scan_unmatched, _config(t))
 
 
+def current_scan_lines(spark, base):
+    """The sales lines that count after all resubmissions, written to their own table."""
+    t = _t(spark, base)
+    return _stored(deliveries.current_scan_lines(t.scan_matched, t.scan_unmatched, t.sku_detail, _config(t)),
+                   "current_scan_lines")
+
+
+def resubmission_changes(spark, base):
+    t = _t(spark, base)
+    return deliveries.resubmission_changes(t.scan_matched, t.scan_unmatched)
+
+
+def incomplete_deliveries(spark, base):
+    t = _t(spark, base)
+    return deliveries.incomplete_deliveries(t.scan_matched, t.scan_unmatched)
+
+
+def own_brand_losses(spark, base):
+    return deliveries.own_brand_losses(_t(spark, base).retail_reporting)
+
+
 def nightly_scan_batch(spark, base):
     """Submitter load, retail load and status refresh, each written; the new status history."""
     wh = _warehouse(spark, base, "nightly")
