@@ -125,6 +125,12 @@ def status_scope(settings: DataFrame, company: DataFrame,
                       require_iso("cutoff_text", "FirstChainSubmittedDate").alias("cutoff"))
 
 
+def checked_cutoffs(settings: DataFrame, name: str = SCAN_CONFIG_SETTING) -> DataFrame:
+    """The cutoff of every configured category that has one, known or not; an unreadable one fails the job."""
+    nodes = _active_config_nodes(settings, name).where(~is_blank("cutoff_text"))
+    return nodes.select("code", require_iso("cutoff_text", "FirstChainSubmittedDate").alias("cutoff"))
+
+
 def category_parent_lookup(company: DataFrame) -> DataFrame:
     """Every active category object with its parent company, found through the
     first 7 characters of the category code."""
