@@ -50,8 +50,12 @@ class FactorisationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
+    def scaled(self, x: np.ndarray) -> np.ndarray:
+        """Features in standard deviations, at most 5, so that no odd text gets an extreme score from one of them."""
+        return np.clip((x - self.mean) * self.scale, -5, 5)
+
     def margins(self, x: np.ndarray) -> np.ndarray:
-        x = (x - self.mean) * self.scale
+        x = self.scaled(x)
         pairs = (x @ self.factors) ** 2 - (x * x) @ (self.factors ** 2)
         return self.bias + x @ self.weights + 0.5 * pairs.sum(1)
 
@@ -77,7 +81,7 @@ def fit(x: np.ndarray, y: np.ndarray, rank: int = 8, epochs: int = 30, batch: in
         for at in np.split(order, range(batch, len(x), batch)):
             step += 1
             error = ((fm.scores(x[at]) - y[at]) / len(at)).astype("f4")
-            z = np.clip((x[at] - mean) * scale, -5, 5)
+            z = fm.scaled(x[at])
             sums = z @ fm.factors
             slopes = {"bias": error.sum(), "weights": z.T @ error + decay * fm.weights,
                       "factors": z.T @ (error[:, None] * sums) - ((z * z).T @ error)[:, None] * fm.factors + decay * fm.factors}
