@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscan.operators.relational import active_rows
+from shelfscan.operators.bundles import bundle, summed_values
+from shelfscan.operators.relational import active_rows, value_bytes
 from shelfscan.plans.activity import tagged_lines
-from shelfscan.plans.reporting import material_dimension
+from shelfscan.plans.reporting import LOOKUP_BROADCAST_BYTES, material_dimension
 
 # What a submitter sends, and resends, as a whole.
 STORE_WEEK = ["submitter", "store_id", "week"]
@@ -39,14 +40,20 @@ def current_scan_lines(matched: DataFrame, unmatched: DataFrame, sku: DataFrame,
     """Each store week as last submitted: one row per material, with its role.
 
     A later submission replaces the submitter's earlier ones of that store week
-    as a whole, from whichever feed. Lines are counted per material before the
-    submissions are compared, so repeated lines are never shuffled.
+    as a whole, from whichever feed. The lines are shuffled once, in bundles of
+    counted materials; the roles are broadcast if the product table is small enough.
     """
-    counted = (store_week_lines(matched, unmatched).where(F.col("submitted_at").isNotNull())
-               .groupBy(*STORE_WEEK, "submitted_at", "material_id").agg(F.count(F.lit(1)).alias("lines")))
-    newest_first = Window.partitionBy(*STORE_WEEK).orderBy(F.desc("submitted_at"))
-    latest = counted.withColumn("place", F.rank().over(newest_first)).where("place = 1")
-    return latest.join(material_roles(sku, placeholders), "material_id", "left").select(
+    lines = store_week_lines(matched, unmatched).where(F.col("submitted_at").isNotNull())
+    sent = (bundle(lines, [*STORE_WEEK, "submitted_at"], "material_id").groupBy(*STORE_WEEK)
+            .agg(F.max("submitted_at").alias("submitted_at"),
+                 F.collect_list(F.struct("submitted_at", "values", "counts")).alias("sent")))
+    last = sent.withColumn("last", F.filter("sent", lambda part: part["submitted_at"] == F.col("submitted_at")))
+    latest = summed_values(last.select(*STORE_WEEK, "submitted_at", F.flatten("last.values").alias("values"),
+                                       F.flatten("last.counts").alias("counts")), "material_id", "lines")
+    roles = material_roles(sku, placeholders)
+    if value_bytes(sku.select("material_id", "category_id")) <= LOOKUP_BROADCAST_BYTES:
+        roles = F.broadcast(roles)
+    return latest.join(roles, "material_id", "left").select(
         *STORE_WEEK, "material_id", "submitted_at", "lines",
         F.coalesce("match", F.lit("unknown")).alias("match"), "own_brand",
         F.coalesce("category_ids", F.array().cast("array<string>")).alias("category_ids"))
