@@ -21,9 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscan.operators.bundles import bundle, unbundle
 from shelfscan.operators.relational import (
     active_rows,
-    anti_join,
     any_key_join,
     audit_stamp,
     flag_rollup,
@@ -42,6 +42,8 @@ REPORT_KEY = SUBMISSION_KEY + ["category_id"]
 # Placeholder evidence ignores the submitter: any submitter's placeholder line
 # for the same store, week, submission time and category counts.
 CROSS_SUBMITTER_KEY = ["store_id", "week_end", "submitted_at", "category_id"]
+# What all keys of the retail load share. Rows dealt out by it once need no further shuffle.
+SHARED_KEY = ["store_id", "week_end", "submitted_at"]
 LINE_COLUMNS = SUBMISSION_KEY + ["material_id"]
 
 FEEDS = ("scan_matched", "scan_unmatched")
@@ -150,14 +152,17 @@ def report_groups(lines: DataFrame, sku: DataFrame, config: DataFrame,
     stands for and roll up per submitter, store submission and category.
 
     The lookup is broadcast when the measured size of the product table allows
-    it (otherwise a shuffled join, whose hot material ids adaptive execution
-    splits); the rollup aggregates partially before its shuffle, so a hot
-    store submission or repeated lines never gather in one task.
+    it. The lines are then shuffled once, in bundles, by the key that all later
+    steps share; a repeated line is one value of its bundle. With a larger
+    lookup the join is shuffled, its hot material ids are split by adaptive
+    execution, and the rollup aggregates partially before its own shuffle.
 
     Flags: ``has_sku``/``own_sku``/``other_sku`` describe known products,
     ``has_ph``/``ph_own``/``ph_other`` the placeholder lines."""
     small = value_bytes(sku.select("material_id", "category_id")) <= broadcast_bytes
     roles = material_roles(sku, config).hint("broadcast" if small else "merge")
+    if small:
+        lines = unbundle(bundle(lines, SUBMISSION_KEY, "material_id").drop("counts").repartition(*SHARED_KEY), "material_id")
     joined = lines.join(roles, ["material_id"], "inner")
     sku_row = F.col("kind") == "sku"
     ph_row = F.col("kind") == "ph"
@@ -179,17 +184,14 @@ def with_cross_submitter_evidence(groups: DataFrame) -> DataFrame:
     A window over the cross-submitter key replaces a rollup-and-join. Rows
     with a NULL key part are spread over window partitions by a hash of their
     full key (two such rows sharing a partition is harmless, since they take
-    no evidence), so they never pile up in one task."""
+    no evidence)."""
     complete = F.col("store_id").isNotNull() & F.col("week_end").isNotNull() \
         & F.col("submitted_at").isNotNull() & F.col("category_id").isNotNull()
-    parts = {f"__p_{c}": F.when(complete, F.col(c)) for c in CROSS_SUBMITTER_KEY}
-    parts["__p_spread"] = F.when(~complete, F.xxhash64(*[F.col(c) for c in REPORT_KEY]))
-    g = groups.withColumn("__complete", complete).withColumns(parts)
-    w = Window.partitionBy(*parts)
-    return (g.withColumn("ev_own", F.col("__complete") & F.bool_or("ph_own").over(w))
-            .withColumn("ev_other", F.col("__complete") & F.bool_or("ph_other").over(w))
-            .withColumn("ev_sku", F.col("__complete") & F.bool_or("has_sku").over(w))
-            .drop("__complete", *parts))
+    g = groups.withColumn("__spread", F.when(~complete, F.xxhash64(*[F.col(c) for c in REPORT_KEY])))
+    w = Window.partitionBy(*CROSS_SUBMITTER_KEY, "__spread")
+    seen = {new: F.col("__spread").isNull() & F.bool_or(flag).over(w)
+            for new, flag in (("ev_own", "ph_own"), ("ev_other", "ph_other"), ("ev_sku", "has_sku"))}
+    return g.select("*", *[c.alias(name) for name, c in seen.items()]).drop("__spread")
 
 
 def matched_flags(lines: DataFrame, sku: DataFrame, config: DataFrame) -> DataFrame:
@@ -233,28 +235,32 @@ def placeholder_line_match(lines: DataFrame, config: DataFrame) -> DataFrame:
     return hits.select(*cols).distinct()
 
 
-def retail_candidates(lines: DataFrame, sku: DataFrame, config: DataFrame) -> DataFrame:
+def retail_candidates(lines: DataFrame, sku: DataFrame, config: DataFrame, with_source: bool = True) -> DataFrame:
     """All reporting rows of one retail load before the already-loaded test:
-    upgraded matched rows and placeholder-only rows, tagged with ``source``.
-    One rollup produces both, so the scan lines are read once."""
+    upgraded matched rows and placeholder-only rows, tagged with ``source``, or
+    without it the distinct ones. One rollup produces both, so the scan lines are read once."""
     g = with_cross_submitter_evidence(report_groups(lines, sku, config))
-    m = F.when(F.col("has_sku"), F.struct(
-        F.lit("matched").alias("source"),
-        (F.col("own_sku") | F.col("ev_own")).alias("own_reported"),
-        (F.col("other_sku") | F.col("ev_other")).alias("other_reported")))
-    p = F.when(F.col("has_ph") & ~F.col("ev_sku"), F.struct(
-        F.lit("placeholder").alias("source"), F.col("ph_own").alias("own_reported"),
-        F.col("ph_other").alias("other_reported")))
-    out = g.select(*REPORT_KEY, F.explode(F.filter(F.array(m, p), lambda x: x.isNotNull()))
-                   .alias("r"))
-    return out.select(*REPORT_KEY, "r.own_reported", "r.other_reported", "r.source")
+
+    def row(source: str, own, other):
+        tag = [F.lit(source).alias("source")] if with_source else []
+        return F.struct(own.alias("own_reported"), other.alias("other_reported"), *tag)
+
+    m = F.when(F.col("has_sku"), row("matched", F.col("own_sku") | F.col("ev_own"), F.col("other_sku") | F.col("ev_other")))
+    p = F.when(F.col("has_ph") & ~F.col("ev_sku"), row("placeholder", F.col("ph_own"), F.col("ph_other")))
+    # A group gives at most one row of each kind, so equal rows can only meet here.
+    rows = F.array_distinct(F.filter(F.array(m, p), lambda x: x.isNotNull()))
+    return g.select(*REPORT_KEY, F.inline(rows))
 
 
 def skip_loaded(candidates: DataFrame, target: DataFrame) -> DataFrame:
     """Drop candidates whose store submission has an active target row
-    (category ignored; a NULL key part never matches)."""
-    loaded = active_rows(target).select(*SUBMISSION_KEY)
-    return anti_join(candidates, loaded, SUBMISSION_KEY)
+    (category ignored; a NULL key part never matches).
+
+    Joined on the shared key alone, with the submitters as a list, so that the
+    candidates stay where the steps before left them."""
+    loaded = active_rows(target).groupBy(*SHARED_KEY).agg(F.collect_set("submitter").alias("__loaded_by"))
+    known = F.coalesce(F.array_contains("__loaded_by", F.col("submitter")), F.lit(False))
+    return candidates.join(loaded, SHARED_KEY, "left").where(~known).select(*candidates.columns)
 
 
 def retail_reporting_load(matched: DataFrame, unmatched: DataFrame, sku: DataFrame,

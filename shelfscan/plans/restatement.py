@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscan.functions.columns import ntz_lit
-from shelfscan.operators.relational import repeat_rows, same_values
+from shelfscan.operators.relational import repeat_rows
 from shelfscan.plans.reporting import REPORT_KEY, SUBMISSION_KEY, reporting_lines, retail_candidates
 from shelfscan.schemas import RETAIL_REPORTING_COLUMNS
 
@@ -23,7 +23,7 @@ AUDIT = ["created_at", "created_by", "updated_at", "updated_by"]
 
 def expected_rows(matched: DataFrame, unmatched: DataFrame, sku: DataFrame, config: DataFrame) -> DataFrame:
     """The distinct content of all rows that a load of the whole feeds into an empty target gives."""
-    return retail_candidates(reporting_lines(matched, unmatched), sku, config).select(*CONTENT).distinct()
+    return retail_candidates(reporting_lines(matched, unmatched), sku, config, with_source=False)
 
 
 def submissions(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
@@ -40,20 +40,23 @@ def restated_retail(target: DataFrame, expected: DataFrame, sent: DataFrame, at,
     rows without an equal active row are added. NULLs are equal in all comparisons.
 
     Repeated rows are counted before they are compared, so a row that
-    stands in the target a million times is one row in every join."""
+    stands in the target a million times is compared once. All rows are dealt out by
+    submission in one shuffle and compared by windows."""
     active = F.coalesce("active", F.lit(False))
     rest = target.where(~active).withColumn("change", F.lit(None).cast("string"))
     rows = target.where(active).groupBy(*RETAIL_REPORTING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    first = F.row_number().over(Window.partitionBy(*CONTENT).orderBy(*AUDIT)) == 1
-    rows = rows.withColumn("first", first)
+    expected = expected.select(*CONTENT, F.lit(True).alias("expected"))
+    sent = sent.select(*SUBMISSION_KEY, F.lit(True).alias("sent"))
+    every = (rows.drop("active").unionByName(expected, allowMissingColumns=True)
+             .unionByName(sent, allowMissingColumns=True).repartition(*SUBMISSION_KEY))
 
-    expected = expected.withColumn("expected", F.lit(True))
-    both = rows.join(expected, same_values(rows, expected, CONTENT), "full")
-    merged = both.select(*[F.coalesce(rows[c], expected[c]).alias(c) for c in CONTENT], *AUDIT, "copies", "first",
-                         F.coalesce("expected", F.lit(False)).alias("expected"))
-    sent = sent.withColumn("sent", F.lit(True))
-    merged = merged.join(sent, same_values(merged, sent, SUBMISSION_KEY), "left").select(
-        *[merged[c] for c in merged.columns], (F.col("expected") | F.coalesce("sent", F.lit(False))).alias("sent"))
+    missing = F.col("copies").isNull()
+    equal = Window.partitionBy(*CONTENT).orderBy(missing, F.col("expected").isNull(), *AUDIT)
+    whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = lambda flag, window: F.coalesce(F.bool_or(flag).over(window), F.lit(False))
+    merged = every.select(*CONTENT, *AUDIT, "copies", (F.row_number().over(equal) == 1).alias("first"),
+                          F.col("expected").isNotNull().alias("new"), known("expected", whole).alias("expected"),
+                          known(F.coalesce("sent", "expected"), Window.partitionBy(*SUBMISSION_KEY)).alias("sent"))
 
     stay = F.when(~F.col("sent"), F.col("copies")).when(F.col("expected") & F.col("first"), 1).otherwise(0)
     now, by = ntz_lit(at), F.lit(user)
@@ -63,11 +66,10 @@ def restated_retail(target: DataFrame, expected: DataFrame, sent: DataFrame, at,
         return F.struct(times.cast("long").alias("times"), F.lit(live).alias("active"),
                         F.lit(change).cast("string").alias("change"), *[v.alias(c) for c, v in zip(AUDIT, audit)])
 
-    missing = F.col("copies").isNull()
     outcomes = F.array(
         outcome(F.when(missing, 0).otherwise(stay), True, None, old),
         outcome(F.when(missing, 0).otherwise(F.col("copies") - stay), False, "withdrawn", [*old[:2], now, by]),
-        outcome(F.when(missing, 1).otherwise(0), True, "added", [now, by, now, by]))
+        outcome(F.when(missing & F.col("new") & F.col("first"), 1).otherwise(0), True, "added", [now, by, now, by]))
     changed = repeat_rows(merged.select(*CONTENT, F.inline(outcomes)), "times")
     columns = [*RETAIL_REPORTING_COLUMNS, "change"]
     return rest.select(*columns).unionByName(changed.select(*columns))

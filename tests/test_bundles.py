@@ -9,9 +9,9 @@ from conftest import data_dir
 from fixtures import line, world
 from shelfscan import jobs
 from shelfscan.operators.bundles import bundle, distinct_values, summed_values, unbundle
-from shelfscan.plans import deliveries
+from shelfscan.plans import deliveries, restatement
 from shelfscan.sources.tables import Tables
-from test_plans import plan_text
+from test_plans import plan_text, retail_rows
 
 ROWS = [(1, 5), (2, 5), (1, 5), (None, 6), (1, None), (None, 6), (1, 7), (1, None)]
 
@@ -27,6 +27,8 @@ def test_bundles_keep_every_value_and_count(spark):
 
 
 REPORTS = {
+    "retail load": retail_rows,
+    "restatement": lambda t: restatement.expected_rows(t.scan_matched, t.scan_unmatched, t.sku_detail, jobs._config(t)),
     "current lines": lambda t: deliveries.current_scan_lines(t.scan_matched, t.scan_unmatched, t.sku_detail, jobs._config(t)),
 }
 

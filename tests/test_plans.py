@@ -1,4 +1,4 @@
-"""Plan shape of the loads: built-in expressions only on the fact tables,
+"""Plan shape of the loads: no Python function per row on the fact tables,
 no nested-loop joins, filters and projections pushed into the scans."""
 
 import pytest
