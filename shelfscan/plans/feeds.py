@@ -14,6 +14,7 @@ from shelfscan.plans.reporting import (
     _placeholder_ids,
     material_dimension,
     reporting_lines,
+    submission_materials,
 )
 from shelfscan.schemas import SCAN_LINE
 
@@ -21,8 +22,8 @@ from shelfscan.schemas import SCAN_LINE
 def _union_counts(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
     """Per store submission, the number of distinct active lines per feed
     the retail load reads (a line in both feeds counts twice)."""
-    distinct_lines = reporting_lines(matched, unmatched).distinct()
-    return distinct_lines.groupBy(*SUBMISSION_KEY).agg(F.count(F.lit(1)).alias("lines"))
+    materials = submission_materials(reporting_lines(matched, unmatched))
+    return materials.groupBy(*SUBMISSION_KEY).agg(F.sum(F.size("values")).alias("lines"))
 
 
 def unloaded_submissions(matched: DataFrame, unmatched: DataFrame, retail: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscan.operators.bundles import bundle, unbundle
+from shelfscan.operators.bundles import bundle, distinct_values, unbundle
 from shelfscan.operators.relational import (
     active_rows,
     any_key_join,
@@ -94,6 +94,16 @@ def scan_reporting_union(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
     return reporting_lines(matched, unmatched).distinct().select(*LINE_COLUMNS)
 
 
+def submission_materials(lines: DataFrame) -> DataFrame:
+    """Per store submission and feed, the distinct material ids of its lines as ``values``."""
+    return distinct_values(lines, [*SUBMISSION_KEY, "feed"], "material_id", SUBMISSION_KEY)
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """The distinct lines of each feed."""
+    return unbundle(submission_materials(lines), "material_id")
+
+
 def material_dimension(sku: DataFrame) -> DataFrame:
     """Product rows used for reporting: a material's own-brand rows when it has
     any, otherwise its other-brand rows; NULL own_brand rows are dropped."""
