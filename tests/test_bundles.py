@@ -30,6 +30,7 @@ REPORTS = {
     "retail load": retail_rows,
     "restatement": lambda t: restatement.expected_rows(t.scan_matched, t.scan_unmatched, t.sku_detail, jobs._config(t)),
     "current lines": lambda t: deliveries.current_scan_lines(t.scan_matched, t.scan_unmatched, t.sku_detail, jobs._config(t)),
+    "unloaded": lambda t: feeds.unloaded_submissions(t.scan_matched, t.scan_unmatched, t.retail_reporting),
     "late lines": lambda t: feeds.late_lines_after_load(t.scan_matched, t.scan_unmatched, t.retail_reporting),
 }
 
