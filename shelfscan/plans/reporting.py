@@ -91,7 +91,7 @@ def reporting_lines(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
 def scan_reporting_union(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
     """The distinct active lines of each feed, as one bag (a line sent in
     both feeds appears twice)."""
-    return reporting_lines(matched, unmatched).distinct().select(*LINE_COLUMNS)
+    return distinct_lines(reporting_lines(matched, unmatched)).select(*LINE_COLUMNS)
 
 
 def submission_materials(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from conftest import data_dir
 from fixtures import line, world
 from shelfscan import jobs
 from shelfscan.operators.bundles import bundle, distinct_values, summed_values, unbundle
-from shelfscan.plans import deliveries, feeds, restatement
+from shelfscan.plans import deliveries, feeds, reporting, restatement
 from shelfscan.sources.tables import Tables
 from test_plans import plan_text, retail_rows
 
@@ -30,6 +30,7 @@ REPORTS = {
     "retail load": retail_rows,
     "restatement": lambda t: restatement.expected_rows(t.scan_matched, t.scan_unmatched, t.sku_detail, jobs._config(t)),
     "current lines": lambda t: deliveries.current_scan_lines(t.scan_matched, t.scan_unmatched, t.sku_detail, jobs._config(t)),
+    "distinct lines": lambda t: reporting.scan_reporting_union(t.scan_matched, t.scan_unmatched),
     "unloaded": lambda t: feeds.unloaded_submissions(t.scan_matched, t.scan_unmatched, t.retail_reporting),
     "late lines": lambda t: feeds.late_lines_after_load(t.scan_matched, t.scan_unmatched, t.retail_reporting),
 }
