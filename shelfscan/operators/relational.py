@@ -79,7 +79,7 @@ def any_key_join(df: DataFrame, dim: DataFrame, key: str, columns: Sequence[str]
     The dimension is unpivoted to (value, column) and rolled up per
     (dimension row, value), so the join is a plain equi join instead of a
     nested loop over an OR condition; a row matching several columns of one
-    dimension row still gives one output row."""
+    dimension row still gives one output row. The dimension must be small: it is broadcast."""
     row_id = "__dim_row"
     d = dim.select(*keep, *columns).withColumn(row_id, F.monotonically_increasing_id())
     longer = d.select(row_id, *keep, F.explode(F.array(*[
@@ -87,7 +87,7 @@ def any_key_join(df: DataFrame, dim: DataFrame, key: str, columns: Sequence[str]
     rolled = (longer.where(F.col("__u.v").isNotNull())
               .groupBy(row_id, *keep, F.col("__u.v").alias("__v"))
               .agg(*[F.bool_or(F.col("__u.c") == c).alias(f"matched_{c}") for c in columns]))
-    out = df.join(rolled, df[key] == rolled["__v"], "inner")
+    out = df.join(F.broadcast(rolled), df[key] == rolled["__v"], "inner")
     return out.drop("__v", row_id)
 
 

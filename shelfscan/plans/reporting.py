@@ -234,15 +234,16 @@ def placeholder_rows(lines: DataFrame, sku: DataFrame, config: DataFrame) -> Dat
 def placeholder_line_match(lines: DataFrame, config: DataFrame) -> DataFrame:
     """One row per distinct line (per feed) and config row whose own or other
     placeholder id equals the line's material, with which of the two matched.
-    The config is bounded by one setting document; the join is an equi join
-    on the unpivoted ids, never a nested loop over the OR condition."""
-    hits = any_key_join(lines, config, "material_id", ["own_material_id", "other_material_id"],
+    The config is bounded by one setting document, so it is broadcast: a placeholder
+    id that a large share of the lines carries never gathers in one task. Only
+    the lines with a placeholder are made distinct."""
+    ids = _placeholder_ids(config).select("material_id").distinct()
+    found = distinct_lines(lines.join(F.broadcast(ids), "material_id", "left_semi"))
+    hits = any_key_join(found, config.distinct(), "material_id", ["own_material_id", "other_material_id"],
                         keep=["node_index", "code", "category_id"])
     hits = hits.withColumnRenamed("matched_own_material_id", "matched_own") \
         .withColumnRenamed("matched_other_material_id", "matched_other")
-    cols = ["feed", *LINE_COLUMNS, "code", "category_id", "matched_own", "matched_other",
-            "node_index"]
-    return hits.select(*cols).distinct()
+    return hits.select("feed", *LINE_COLUMNS, "code", "category_id", "matched_own", "matched_other", "node_index")
 
 
 def retail_candidates(lines: DataFrame, sku: DataFrame, config: DataFrame, with_source: bool = True) -> DataFrame:

@@ -33,6 +33,7 @@ REPORTS = {
     "distinct lines": lambda t: reporting.scan_reporting_union(t.scan_matched, t.scan_unmatched),
     "unloaded": lambda t: feeds.unloaded_submissions(t.scan_matched, t.scan_unmatched, t.retail_reporting),
     "late lines": lambda t: feeds.late_lines_after_load(t.scan_matched, t.scan_unmatched, t.retail_reporting),
+    "placeholders": lambda t: reporting.placeholder_line_match(jobs._lines(t), jobs._config(t)),
 }
 
 
