@@ -35,16 +35,15 @@ def typed_records(texts: DataFrame, schema: StructType) -> DataFrame:
     Empty text is NULL. Two columns are added: ``record``, the texts as delivered, and
     ``rejected``, which has the name and text of every value that could not be read (it
     becomes NULL). All columns are checked in one pass."""
-    values, rejected = {}, []
+    values = {}
     for field in schema:
         kind = field.dataType.simpleString()
         if kind not in READERS:
             raise ValueError(f"column {field.name}: {kind} can't be read from text")
-        given = F.nullif(F.col(field.name), F.lit(""))
-        values[field.name] = READERS[kind](given).cast(kind)
-        rejected.append(F.when(given.isNotNull() & values[field.name].isNull(), F.struct(
-            F.lit(field.name).alias("column_name"), F.col(field.name).alias("value"))))
+        values[field.name] = READERS[kind](F.nullif(F.col(field.name), F.lit(""))).cast(kind)
     others = [c for c in texts.columns if c not in values]
-    return texts.select(*others, *[value.alias(name) for name, value in values.items()],
-                        F.array(*schema.names).alias("record"),
-                        F.filter(F.array(*rejected), lambda r: r.isNotNull()).alias("rejected"))
+    # The values are columns before they are checked, so that each text is read once.
+    read = texts.select(*others, *[value.alias(name) for name, value in values.items()], F.array(*schema.names).alias("record"))
+    rejected = [F.when((F.get("record", F.lit(i)) != "") & F.col(name).isNull(), F.struct(
+        F.lit(name).alias("column_name"), F.get("record", F.lit(i)).alias("value"))) for i, name in enumerate(schema.names)]
+    return read.withColumn("rejected", F.filter(F.array(*rejected), lambda r: r.isNotNull()))

@@ -49,3 +49,10 @@ def test_every_unreadable_value_is_reported(spark, tmp_path):
 def test_types_without_a_text_form_fail(spark):
     with pytest.raises(ValueError, match="tags"):
         typed_records(spark.createDataFrame([("x",)], "tags string"), StructType.fromDDL("tags array<int>"))
+
+
+def test_each_text_is_read_once(spark):
+    texts = spark.range(9).selectExpr("string(id) as a", "string(id) as b")
+    read = typed_records(texts, StructType().add("a", "long").add("b", "long"))
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.upper().count("RLIKE") == 2
