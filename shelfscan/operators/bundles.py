@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -37,6 +38,34 @@ def bundle(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.mapInArrow(partial(_bundles, keys=list(keys), value=value), schema)
 
 
+def _changes(column: pa.Array) -> np.ndarray:
+    """Whether each value but the first differs from the one before it; NULLs are equal."""
+    now, before = column.slice(1), column.slice(0, len(column) - 1)
+    differs = pc.fill_null(pc.not_equal(now, before), False)
+    return pc.or_(differs, pc.xor(now.is_null(), before.is_null())).to_numpy(zero_copy_only=False)
+
+
+def _merged_masks(batches: Iterator[pa.RecordBatch], keys: list[str], part: str, mask: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        run = np.zeros(batch.num_rows, "i8")
+        run[1:] = np.cumsum(np.logical_or.reduce([_changes(batch.column(k)) for k in keys]))
+        parts = batch.column(part).to_numpy()
+        order = np.lexsort((parts, run))
+        run, parts = run[order], parts[order]
+        first = np.flatnonzero(np.r_[True, (run[1:] != run[:-1]) | (parts[1:] != parts[:-1])])
+        masks = np.bitwise_or.reduceat(batch.column(mask).to_numpy()[order], first)
+        yield batch.select([*keys, part]).take(pa.array(order[first])).append_column(mask, pa.array(masks))
+
+
+def merge_masks(df: DataFrame, keys: Sequence[str], part: str, mask: str) -> DataFrame:
+    """``df`` with neighbouring rows of equal ``keys`` merged into one row for each integer ``part``,
+    whose bit masks are joined by OR. Rows of a key that lie apart stay apart."""
+    rows = df.select(*keys, part, mask)
+    return rows.mapInArrow(partial(_merged_masks, keys=list(keys), part=part, mask=mask), rows.schema)
+
+
 def distinct_values(df: DataFrame, keys: Sequence[str], value: str, shared: Sequence[str]) -> DataFrame:
     """One row per key with its distinct ``values``, dealt out by the ``shared`` part of the key."""
     bundles = bundle(df, keys, value).drop("counts").repartition(*shared)

@@ -117,15 +117,22 @@ def flag_rollup(df: DataFrame, keys: Sequence[str],
     The conditions are packed into one integer bit mask per row and rolled up
     with a single ``bit_or``, so the aggregation keeps one small buffer per
     group however many flags it computes (up to 62)."""
-    names = list(conditions)
-    if len(names) > 62:
+    rolled = df.groupBy(*keys).agg(F.bit_or(flag_mask(conditions)).alias("__flags"))
+    return rolled.select(*keys, *mask_flags(F.col("__flags"), list(conditions)))
+
+
+def flag_mask(conditions: dict[str, Column]) -> Column:
+    """The conditions as one integer, the first in its lowest bit; a NULL condition is not met."""
+    if len(conditions) > 62:
         raise ValueError("at most 62 flags per rollup")
-    mask = reduce(lambda a, b: a.bitwiseOR(b), [
-        F.when(F.coalesce(conditions[n], F.lit(False)), F.lit(1 << i)).otherwise(F.lit(0))
-        .cast("long") for i, n in enumerate(names)])
-    rolled = df.groupBy(*keys).agg(F.bit_or(mask).alias("__flags"))
-    return rolled.select(*keys, *[
-        (F.col("__flags").bitwiseAND(F.lit(1 << i)) != 0).alias(n) for i, n in enumerate(names)])
+    return reduce(lambda a, b: a.bitwiseOR(b), [
+        F.when(F.coalesce(c, F.lit(False)), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+        for i, c in enumerate(conditions.values())])
+
+
+def mask_flags(mask: Column, names: Sequence[str]) -> list[Column]:
+    """The lowest bits of ``mask`` as boolean columns."""
+    return [(mask.bitwiseAND(F.lit(1 << i)) != 0).alias(n) for i, n in enumerate(names)]
 
 
 # --- set operations ---------------------------------------------------------

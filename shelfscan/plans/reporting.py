@@ -18,16 +18,20 @@ Key lists differ between steps; they are named once below and never merged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscan.operators.bundles import bundle, distinct_values, unbundle
+from shelfscan.operators.bundles import distinct_values, merge_masks, unbundle
 from shelfscan.operators.relational import (
     active_rows,
     any_key_join,
     audit_stamp,
+    flag_mask,
     flag_rollup,
     incremental_union,
+    mask_flags,
     prefer_rows,
     value_bytes,
 )
@@ -156,52 +160,90 @@ def material_roles(sku: DataFrame, config: DataFrame) -> DataFrame:
     return dim.unionByName(ph)
 
 
-def report_groups(lines: DataFrame, sku: DataFrame, config: DataFrame,
-                  broadcast_bytes: int = LOOKUP_BROADCAST_BYTES) -> DataFrame:
-    """One pass over the scan lines: join each line to what its material
-    stands for and roll up per submitter, store submission and category.
-
-    The lookup is broadcast when the measured size of the product table allows
-    it. The lines are then shuffled once, in bundles, by the key that all later
-    steps share; a repeated line is one value of its bundle. With a larger
-    lookup the join is shuffled, its hot material ids are split by adaptive
-    execution, and the rollup aggregates partially before its own shuffle.
-
-    Flags: ``has_sku``/``own_sku``/``other_sku`` describe known products,
-    ``has_ph``/``ph_own``/``ph_other`` the placeholder lines."""
-    small = value_bytes(sku.select("material_id", "category_id")) <= broadcast_bytes
-    roles = material_roles(sku, config).hint("broadcast" if small else "merge")
-    if small:
-        lines = unbundle(bundle(lines, SUBMISSION_KEY, "material_id").drop("counts").repartition(*SHARED_KEY), "material_id")
-    joined = lines.join(roles, ["material_id"], "inner")
+def _role_flags() -> dict[str, Column]:
+    """What one row of ``material_roles`` says about its category."""
     sku_row = F.col("kind") == "sku"
     ph_row = F.col("kind") == "ph"
-    return flag_rollup(joined, REPORT_KEY, {
+    return {
         "has_sku": sku_row,
         "own_sku": sku_row & F.col("own_brand"),
         "other_sku": sku_row & ~F.col("own_brand") & F.col("configured"),
         "has_ph": ph_row,
         "ph_own": ph_row & F.col("ph_own"),
         "ph_other": ph_row & F.col("ph_other"),
-    })
+    }
+
+
+# So many categories share one bit mask, each with the flags above.
+BLOCK_CATEGORIES = 10
+
+
+def report_groups(lines: DataFrame, sku: DataFrame, config: DataFrame,
+                  broadcast_bytes: int = LOOKUP_BROADCAST_BYTES, evidence: bool = False) -> DataFrame:
+    """One pass over the scan lines: join each line to what its material
+    stands for and roll up per submitter, store submission and category.
+
+    The lookup is broadcast when the measured size of the product table allows
+    it. Each line then becomes a bit mask of its categories' flags, and the masks of a
+    submission are merged before they are shuffled once, by the key that all later
+    steps share. With a larger lookup the join is shuffled, its hot material ids are
+    split by adaptive execution, and the rollup aggregates partially before its own shuffle.
+
+    Flags: ``has_sku``/``own_sku``/``other_sku`` describe known products,
+    ``has_ph``/``ph_own``/``ph_other`` the placeholder lines. With ``evidence`` come
+    those of ``with_cross_submitter_evidence``."""
+    roles, flags = material_roles(sku, config), _role_flags()
+    if value_bytes(sku.select("material_id", "category_id")) > broadcast_bytes:
+        groups = flag_rollup(lines.join(roles.hint("merge"), ["material_id"], "inner"), REPORT_KEY, flags)
+        return with_cross_submitter_evidence(groups) if evidence else groups
+
+    number = F.dense_rank().over(Window.orderBy("category_id")) - 1
+    numbered = roles.select("material_id", "category_id", flag_mask(flags).alias("flags"), number.alias("number")).select(
+        "material_id", "category_id", "flags", F.floor(F.col("number") / BLOCK_CATEGORIES).alias("block"),
+        (F.col("number") % BLOCK_CATEGORIES * len(flags)).alias("shift"))
+    masks = numbered.groupBy("material_id", "block").agg(
+        F.bit_or(F.call_function("shiftleft", F.col("flags"), F.col("shift"))).alias("mask"))
+    categories = numbered.select("category_id", "block", "shift").distinct()
+
+    merged = merge_masks(lines.join(F.broadcast(masks), "material_id"), SUBMISSION_KEY, "block", "mask")
+    packed = merged.repartition(*SHARED_KEY).groupBy(*SUBMISSION_KEY, "block").agg(F.bit_or("mask").alias("mask"))
+    if evidence:
+        packed = _with_evidence(packed, [*SHARED_KEY, "block"], [*SUBMISSION_KEY, "block"],
+                                {"seen": (F.bit_or, "mask", F.lit(0).cast("long"))})
+    found = packed.join(F.broadcast(categories), "block")
+    of_category = lambda c: F.call_function("shiftright", F.col(c), F.col("shift"))
+    groups = found.where(of_category("mask").bitwiseAND(F.lit((1 << len(flags)) - 1)) != 0)
+    seen = []
+    if evidence:
+        by_name = dict(zip(flags, mask_flags(of_category("seen"), list(flags))))
+        seen = [(F.col("category_id").isNotNull() & by_name[flag]).alias(new) for new, flag in EVIDENCE.items()]
+    return groups.select(*REPORT_KEY, *mask_flags(of_category("mask"), list(flags)), *seen)
+
+
+# What any submitter reported, by the flag that says so.
+EVIDENCE = {"ev_own": "ph_own", "ev_other": "ph_other", "ev_sku": "has_sku"}
+
+
+def _with_evidence(rows: DataFrame, shared: list[str], key: list[str], seen: dict[str, tuple]) -> DataFrame:
+    """Add (aggregate, column, value without evidence) of all rows that are equal in ``shared``.
+
+    A window replaces a rollup-and-join. Rows with a NULL in ``shared`` get no evidence; they
+    are spread over window partitions by a hash of their full ``key`` (two such
+    rows sharing a partition is harmless)."""
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in shared])
+    g = rows.withColumn("__spread", F.when(~complete, F.xxhash64(*[F.col(c) for c in key])))
+    w = Window.partitionBy(*shared, "__spread")
+    added = [F.when(F.col("__spread").isNull(), aggregate(column).over(w)).otherwise(none).alias(new)
+             for new, (aggregate, column, none) in seen.items()]
+    return g.select("*", *added).drop("__spread")
 
 
 def with_cross_submitter_evidence(groups: DataFrame) -> DataFrame:
     """Add what any submitter reported for the same store submission and
     category: ``ev_own``/``ev_other`` (placeholders seen) and ``ev_sku``
-    (a matched row exists). Rows with a NULL key part get no evidence.
-
-    A window over the cross-submitter key replaces a rollup-and-join. Rows
-    with a NULL key part are spread over window partitions by a hash of their
-    full key (two such rows sharing a partition is harmless, since they take
-    no evidence)."""
-    complete = F.col("store_id").isNotNull() & F.col("week_end").isNotNull() \
-        & F.col("submitted_at").isNotNull() & F.col("category_id").isNotNull()
-    g = groups.withColumn("__spread", F.when(~complete, F.xxhash64(*[F.col(c) for c in REPORT_KEY])))
-    w = Window.partitionBy(*CROSS_SUBMITTER_KEY, "__spread")
-    seen = {new: F.col("__spread").isNull() & F.bool_or(flag).over(w)
-            for new, flag in (("ev_own", "ph_own"), ("ev_other", "ph_other"), ("ev_sku", "has_sku"))}
-    return g.select("*", *[c.alias(name) for name, c in seen.items()]).drop("__spread")
+    (a matched row exists). Rows with a NULL key part get no evidence."""
+    return _with_evidence(groups, CROSS_SUBMITTER_KEY, REPORT_KEY,
+                          {new: (F.bool_or, flag, F.lit(False)) for new, flag in EVIDENCE.items()})
 
 
 def matched_flags(lines: DataFrame, sku: DataFrame, config: DataFrame) -> DataFrame:
@@ -216,7 +258,7 @@ def matched_flags(lines: DataFrame, sku: DataFrame, config: DataFrame) -> DataFr
 def placeholder_flag_upgrade(lines: DataFrame, sku: DataFrame, config: DataFrame) -> DataFrame:
     """Matched rows with flags turned on where any submitter scanned the own
     or other placeholder for the same store submission and category."""
-    g = with_cross_submitter_evidence(report_groups(lines, sku, config)).where("has_sku")
+    g = report_groups(lines, sku, config, evidence=True).where("has_sku")
     return g.select(*REPORT_KEY, (F.col("own_sku") | F.col("ev_own")).alias("own_reported"),
                     (F.col("other_sku") | F.col("ev_other")).alias("other_reported"))
 
@@ -225,7 +267,7 @@ def placeholder_rows(lines: DataFrame, sku: DataFrame, config: DataFrame) -> Dat
     """Rows for store submissions whose lines in a category are only
     placeholders. A matched row of any submitter for the same store
     submission and category suppresses them (NULL parts never match)."""
-    g = with_cross_submitter_evidence(report_groups(lines, sku, config))
+    g = report_groups(lines, sku, config, evidence=True)
     g = g.where(F.col("has_ph") & ~F.col("ev_sku"))
     return g.select(*REPORT_KEY, F.col("ph_own").alias("own_reported"),
                     F.col("ph_other").alias("other_reported"))
@@ -250,7 +292,7 @@ def retail_candidates(lines: DataFrame, sku: DataFrame, config: DataFrame, with_
     """All reporting rows of one retail load before the already-loaded test:
     upgraded matched rows and placeholder-only rows, tagged with ``source``, or
     without it the distinct ones. One rollup produces both, so the scan lines are read once."""
-    g = with_cross_submitter_evidence(report_groups(lines, sku, config))
+    g = report_groups(lines, sku, config, evidence=True)
 
     def row(source: str, own, other):
         tag = [F.lit(source).alias("source")] if with_source else []
