@@ -29,8 +29,6 @@ from shelfscan.plans.batch import ScanWarehouse, run_retail_load, run_status_ref
 from shelfscan.schemas import SCAN_LINE, TABLES
 from shelfscan.sources.sinks import FileMarks
 
-#: The day of lines without a submission time; it comes after all dates.
-UNDATED = "undated"
 FEED_LINE = StructType([*SCAN_LINE.fields]).add("feed", StringType())
 
 
@@ -94,8 +92,9 @@ class DayStage:
         if self._deliveries.exists(key):
             return
         path = f"{self.root}/delivery={key}"
-        day = F.coalesce(F.to_date("submitted_at").cast("string"), F.lit(UNDATED))
-        (lines.withColumn("day", day).hint("rebalance", "day").write.mode("overwrite")
+        # As dates the days sort by number, far faster than as text. Lines without one get Spark's
+        # folder for NULL, whose name comes after all dates.
+        (lines.withColumn("day", F.to_date("submitted_at")).hint("rebalance", "day").write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("day").parquet(path))
         days = [k.removeprefix("day=") for k in FileMarks(self.spark, path).keys() if k.startswith("day=")]
         self._deliveries.write(key, {"days": days})
@@ -150,7 +149,7 @@ def start_load_stream(stage: DayStage, lines: DataFrame, checkpoint: str, load:
     def take(batch: DataFrame, delivery: int) -> None:
         stage.add(batch, delivery)
         if not available_now:
-            dated = [day for day in stage.waiting() if day != UNDATED]
+            dated = [day for day in stage.waiting() if day[0].isdigit()]
             stage.release(load, before=max(dated, default=""))
 
     writer = lines.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)

@@ -67,6 +67,15 @@ def test_days_load_in_order_and_split_submissions_whole(spark, tmp_path):
     assert len(order) == 5
 
 
+def test_days_are_staged_as_dates(spark, tmp_path):
+    stage = DayStage(spark, f"{tmp_path}/days")
+    rows = frame(spark, "scan_matched", lines((7, "s1", 1, "2025-02-03"), (7, "s9", 1, None)))
+    stage.add(rows.withColumn("feed", F.lit("scan_matched")), 0)
+    staged = spark.read.parquet(f"{tmp_path}/days/delivery=00000000")
+    assert staged.schema["day"].dataType.typeName() == "date" and staged.where("day is null").count() == 1
+    assert [day[:4] for day in stage.waiting()] == ["2025", "__HI"]
+
+
 def test_unreadable_cutoff_fails(spark):
     frame = spark.createDataFrame([("2016-08-01",), (" ",), (None,)], "t string")
     assert [r[0] is None for r in frame.select(require_iso("t", "cutoff")).collect()] == [False, True, True]
